@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.money import money_sum
+from shopstream.operators.silver import with_silver
 
 PAGE_VIEW, ADD_TO_CART, PURCHASE = "page_view", "add_to_cart", "purchase"
 
@@ -93,3 +94,63 @@ def funnel_summary(silver: DataFrame) -> DataFrame:
         F.sum("has_add_to_cart").cast("bigint").alias("add_to_cart_users"),
         F.sum("has_purchase").cast("bigint").alias("purchase_users"),
     ).withColumn("stage", F.lit("overall"))
+
+
+# Reference SQL (DuckDB); ``with_silver`` supplies the silver CTE.
+
+HOURLY_REVENUE_SQL = with_silver("""
+SELECT event_date, event_hour, CAST(SUM(amount) AS DECIMAL(18,2)) AS total_revenue,
+       COUNT(event_id) AS transaction_count
+FROM silver WHERE event_type = 'purchase'
+GROUP BY event_date, event_hour
+ORDER BY event_date NULLS LAST, event_hour NULLS LAST
+""")
+
+PRODUCT_LEADERBOARD_SQL = with_silver("""
+SELECT product_id, product_name, category, COUNT(event_id) AS event_count,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue
+FROM silver WHERE product_id IS NOT NULL
+GROUP BY product_id, product_name, category
+ORDER BY event_count DESC, product_id NULLS LAST, category NULLS LAST
+LIMIT 100
+""")
+
+USER_PROFILE_SQL = with_silver("""
+SELECT user_id, COUNT(event_id) AS total_events,
+       CAST(count_if(event_type = 'page_view') AS BIGINT) AS page_views,
+       CAST(count_if(event_type = 'add_to_cart') AS BIGINT) AS add_to_cart_count,
+       CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchase_count,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS total_spent,
+       MAX(event_time) AS last_activity
+FROM silver GROUP BY user_id
+""")
+
+CATEGORY_TOTALS_SQL = with_silver("""
+SELECT category, COUNT(event_id) AS total_events,
+       CAST(count_if(event_type = 'page_view') AS BIGINT) AS page_views,
+       CAST(count_if(event_type = 'add_to_cart') AS BIGINT) AS add_to_cart,
+       CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue
+FROM silver WHERE category IS NOT NULL
+GROUP BY category ORDER BY revenue DESC NULLS LAST, category
+""")
+
+USER_FUNNEL_FLAGS_SQL = with_silver("""
+SELECT user_id,
+       CAST(MAX(CASE WHEN event_type = 'page_view' THEN 1 ELSE 0 END) AS INTEGER) AS has_page_view,
+       CAST(MAX(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS INTEGER) AS has_add_to_cart,
+       CAST(MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS INTEGER) AS has_purchase
+FROM silver GROUP BY user_id
+""")
+
+FUNNEL_SUMMARY_SQL = with_silver("""
+, flags AS (
+    SELECT user_id,
+           MAX(CASE WHEN event_type = 'page_view' THEN 1 ELSE 0 END) AS v,
+           MAX(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS c,
+           MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+    FROM silver GROUP BY user_id)
+SELECT CAST(SUM(v) AS BIGINT) AS page_view_users, CAST(SUM(c) AS BIGINT) AS add_to_cart_users,
+       CAST(SUM(p) AS BIGINT) AS purchase_users, 'overall' AS stage
+FROM flags
+""")

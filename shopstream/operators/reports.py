@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.money import fraction, money_sum, per_unit, percent, ratio2
 from shopstream.functions.timestamps import utc_hour_start
 from shopstream.operators.gold import ADD_TO_CART, PAGE_VIEW, PURCHASE, count_type
+from shopstream.operators.silver import with_silver
 
 
 def funnel_counts(silver: DataFrame) -> DataFrame:
@@ -331,3 +332,226 @@ def volume_drop_alerts(
         F.coalesce(F.col("events") < drop * F.col("events_avg"), F.lit(False)).alias("events_alert"),
         F.coalesce(F.col("purchases") < drop * F.col("purchases_avg"), F.lit(False)).alias("purchase_alert"),
     )
+
+
+# Reference SQL (DuckDB). Decimal results are rounded half up with integer
+# arithmetic, since DuckDB's decimal division returns DOUBLE.
+_FUNNEL_COUNTS = """
+, counts AS (
+    SELECT product_id, category,
+           CAST(count_if(event_type = 'page_view') AS BIGINT) AS views,
+           CAST(count_if(event_type = 'add_to_cart') AS BIGINT) AS add_to_carts,
+           CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases
+    FROM silver WHERE product_id IS NOT NULL GROUP BY product_id, category)
+"""
+
+
+def _pct_sql(a: str, b: str) -> str:
+    return f"ROUND(CASE WHEN {b} <> 0 THEN CAST({a} AS DOUBLE) / {b} END * 100, 2)"
+
+
+def _fraction_sql(a: str, b: str) -> str:
+    return (f"CAST(CASE WHEN {b} <> 0 THEN CAST((20000 * CAST({a} AS HUGEINT) + {b}) // (2 * {b}) AS DECIMAL(18,0))"
+            f" * CAST(0.0001 AS DECIMAL(5,4)) END AS DECIMAL(10,4))")
+
+
+def _per_unit_sql(money: str, n: str) -> str:
+    return (f"CAST(CASE WHEN {n} <> 0 THEN CAST((2 * CAST({money} * 100 AS HUGEINT) + {n}) // (2 * {n}) AS DECIMAL(18,0))"
+            f" * CAST(0.01 AS DECIMAL(3,2)) END AS DECIMAL(18,2))")
+
+
+PRODUCT_FUNNEL_SQL = with_silver(_FUNNEL_COUNTS + f"""
+SELECT product_id, category, views, add_to_carts, purchases,
+       {_pct_sql('add_to_carts', 'views')} AS view_to_cart_rate,
+       {_pct_sql('purchases', 'add_to_carts')} AS cart_to_purchase_rate
+FROM counts ORDER BY views DESC, product_id, category NULLS LAST LIMIT 100
+""")
+
+TOP_FUNNEL_COUNTS_SQL = with_silver(_FUNNEL_COUNTS + """
+SELECT product_id, category, views, add_to_carts AS carts, purchases
+FROM counts ORDER BY views DESC, product_id, category NULLS LAST LIMIT 5
+""")
+
+_VIEW_COUNTS = """
+, views AS (
+    SELECT product_id, category, COUNT(*) AS view_count FROM silver
+    WHERE event_type = 'page_view' AND product_id IS NOT NULL GROUP BY product_id, category)
+"""
+
+TOP_VIEWED_PRODUCTS_SQL = with_silver(_VIEW_COUNTS + """
+SELECT * FROM views ORDER BY view_count DESC, product_id, category NULLS LAST LIMIT 10
+""")
+
+RANKED_PRODUCTS_SQL = with_silver(_VIEW_COUNTS + """
+SELECT CAST(row_number() OVER (ORDER BY view_count DESC, product_id, category NULLS LAST) AS INTEGER) AS rank,
+       product_id, category, view_count
+FROM (SELECT * FROM views ORDER BY view_count DESC, product_id, category NULLS LAST LIMIT 10)
+""")
+
+_FRACTIONS = f"""
+SELECT product_id, category, views, add_to_carts, purchases,
+       {_fraction_sql('add_to_carts', 'views')} AS view_to_cart_conversion,
+       {_fraction_sql('purchases', 'views')} AS view_to_purchase_conversion,
+       {_fraction_sql('purchases', 'add_to_carts')} AS cart_to_purchase_conversion
+FROM counts
+"""
+
+FUNNEL_RATIOS_SQL = with_silver(_FUNNEL_COUNTS + _FRACTIONS)
+
+TOP_PURCHASED_PRODUCTS_SQL = with_silver(
+    _FUNNEL_COUNTS + _FRACTIONS + "ORDER BY purchases DESC, product_id, category NULLS LAST LIMIT 20"
+)
+
+FUNNEL_PERCENTAGES_SQL = with_silver(_FUNNEL_COUNTS + f"""
+SELECT product_id, category, views, add_to_carts, purchases,
+       {_pct_sql('add_to_carts', 'views')} AS view_to_cart_conversion_pct,
+       {_pct_sql('purchases', 'views')} AS view_to_purchase_conversion_pct,
+       {_pct_sql('purchases', 'add_to_carts')} AS cart_to_purchase_conversion_pct
+FROM counts
+""")
+
+PRODUCT_STATUS_SQL = with_silver(_FUNNEL_COUNTS + """
+SELECT product_id, category, views, purchases,
+       CASE WHEN views > 100 AND purchases < 5 THEN 'High View, Low Sales'
+            WHEN views > 50 AND add_to_carts < 10 THEN 'Low Cart Addition'
+            WHEN add_to_carts > 20 AND purchases < 3 THEN 'Cart Abandonment'
+            ELSE 'Good Performer' END AS product_status
+FROM counts ORDER BY views DESC, product_id, category NULLS LAST
+""")
+
+CATALOG_FUNNEL_SQL = with_silver(f"""
+, counts AS (
+    SELECT product_id,
+           CAST(count_if(event_type = 'page_view') AS BIGINT) AS views,
+           CAST(count_if(event_type = 'add_to_cart') AS BIGINT) AS add_to_carts,
+           CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases
+    FROM silver WHERE product_id IS NOT NULL GROUP BY product_id),
+filled AS (
+    SELECT c.product_id, c.category, COALESCE(n.views, 0) AS views,
+           COALESCE(n.add_to_carts, 0) AS add_to_carts, COALESCE(n.purchases, 0) AS purchases
+    FROM product_catalog c LEFT JOIN counts n ON c.product_id = n.product_id)
+SELECT product_id, category, views, add_to_carts, purchases,
+       {_pct_sql('add_to_carts', 'views')} AS view_to_cart_rate,
+       {_pct_sql('purchases', 'add_to_carts')} AS cart_to_purchase_rate
+FROM filled
+""")
+
+_CATEGORY_DAILY = """
+, daily AS (
+    SELECT event_date, category, COUNT(*) AS event_count,
+           CAST(count_if(event_type = 'page_view') AS BIGINT) AS page_views,
+           CAST(count_if(event_type = 'add_to_cart') AS BIGINT) AS add_to_carts,
+           CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases
+    FROM silver WHERE category IS NOT NULL GROUP BY event_date, category)
+"""
+
+CATEGORY_DAILY_SQL = with_silver(
+    _CATEGORY_DAILY + "SELECT * FROM daily ORDER BY event_date NULLS LAST, event_count DESC, category"
+)
+
+CATEGORY_DAILY_RANK_SQL = with_silver(_CATEGORY_DAILY + """
+SELECT event_date, category, event_count,
+       CAST(rank() OVER (PARTITION BY event_date ORDER BY event_count DESC) AS INTEGER) AS daily_rank
+FROM daily
+""")
+
+CATEGORY_EVENTS_SINCE_SQL = with_silver(_CATEGORY_DAILY + """
+SELECT category, CAST(SUM(event_count) AS BIGINT) AS event_count
+FROM daily WHERE event_date >= DATE '2025-03-15' GROUP BY category
+""")
+
+CATEGORY_REVENUE_SQL = with_silver(f"""
+, rev AS (
+    SELECT category, CAST(SUM(amount) AS DECIMAL(18,2)) AS total_category_revenue, COUNT(*) AS transaction_count
+    FROM silver WHERE event_type = 'purchase' AND category IS NOT NULL GROUP BY category)
+SELECT category, total_category_revenue, transaction_count,
+       {_per_unit_sql('total_category_revenue', 'transaction_count')} AS avg_order_value
+FROM rev ORDER BY total_category_revenue DESC NULLS LAST, category
+""")
+
+_DAILY = """
+, daily AS (
+    SELECT event_date, COUNT(DISTINCT user_id) AS unique_users,
+           COUNT(DISTINCT session_id) AS unique_sessions, COUNT(*) AS total_events
+    FROM silver GROUP BY event_date)
+"""
+
+DAILY_ACTIVITY_SQL = with_silver(_DAILY + "SELECT * FROM daily ORDER BY event_date NULLS LAST")
+
+SESSIONS_PER_USER_SQL = with_silver(_DAILY + """
+SELECT event_date, unique_users, unique_sessions,
+       ROUND(CASE WHEN unique_users <> 0 THEN CAST(unique_sessions AS DOUBLE) / unique_users END, 2)
+           AS avg_sessions_per_user
+FROM daily ORDER BY event_date DESC NULLS LAST
+""")
+
+DAILY_USER_TREND_SQL = with_silver(_DAILY + """
+SELECT event_date AS date, unique_users AS user_count,
+       unique_users - LAG(unique_users) OVER (ORDER BY event_date) AS user_change
+FROM daily WHERE event_date IS NOT NULL ORDER BY date DESC
+""")
+
+DAILY_KPI_SUMMARY_SQL = with_silver(f"""
+, kpi AS (
+    SELECT event_date, COUNT(DISTINCT user_id) AS unique_users, COUNT(DISTINCT session_id) AS unique_sessions,
+           COUNT(*) AS total_events,
+           COUNT(DISTINCT CASE WHEN event_type = 'purchase' THEN user_id END) AS purchasers,
+           CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases,
+           CAST(SUM(CASE WHEN event_type = 'purchase' THEN amount END) AS DECIMAL(18,2)) AS revenue
+    FROM silver WHERE event_date IS NOT NULL GROUP BY event_date)
+SELECT *, {_per_unit_sql('revenue', 'purchases')} AS avg_order_value FROM kpi ORDER BY event_date
+""")
+
+_HOURLY = """
+, hourly AS (
+    SELECT event_date, event_hour, CAST(SUM(amount) AS DECIMAL(18,2)) AS total_revenue,
+           COUNT(event_id) AS transaction_count
+    FROM silver WHERE event_type = 'purchase' GROUP BY event_date, event_hour)
+"""
+
+HOURLY_ORDER_VALUE_SQL = with_silver(_HOURLY + f"""
+SELECT *, {_per_unit_sql('total_revenue', 'transaction_count')} AS avg_order_value
+FROM hourly ORDER BY event_date NULLS LAST, event_hour NULLS LAST
+""")
+
+HOURLY_REVENUE_REPORT_SQL = with_silver(
+    _HOURLY + "SELECT * FROM hourly ORDER BY event_date NULLS LAST, event_hour NULLS LAST"
+)
+
+LATEST_REVENUE_HOURS_SQL = with_silver(
+    _HOURLY + "SELECT * FROM hourly ORDER BY event_date DESC NULLS LAST, event_hour DESC NULLS LAST LIMIT 10"
+)
+
+AVAILABLE_DATES_SQL = with_silver(
+    "SELECT DISTINCT event_date FROM silver WHERE event_date IS NOT NULL ORDER BY event_date DESC"
+)
+
+DATA_FRESHNESS_SQL = with_silver("SELECT MAX(event_time) AS latest_event_time FROM silver")
+
+VOLUME_DROP_ALERTS_SQL = with_silver("""
+, spine AS (
+    SELECT unnest(generate_series(TIMESTAMP '2025-03-01 00:00:00', TIMESTAMP '2025-03-30 23:00:00',
+                                  INTERVAL 1 HOUR)) AS hour_start),
+hourly AS (
+    SELECT date_trunc('hour', event_time) AS hour_start, COUNT(*) AS events,
+           CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchases
+    FROM silver WHERE event_time >= TIMESTAMP '2025-03-01' AND event_time < TIMESTAMP '2025-03-31'
+    GROUP BY 1),
+filled AS (
+    SELECT s.hour_start, COALESCE(h.events, 0) AS events, COALESCE(h.purchases, 0) AS purchases
+    FROM spine s LEFT JOIN hourly h USING (hour_start)),
+win AS (
+    SELECT *,
+           COUNT(*) OVER w AS n,
+           AVG(events) OVER w AS ea,
+           AVG(purchases) OVER w AS pa
+    FROM filled
+    WINDOW w AS (ORDER BY hour_start ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT hour_start, events, purchases,
+       CASE WHEN n = 24 THEN ea END AS events_avg,
+       CASE WHEN n = 24 THEN pa END AS purchases_avg,
+       COALESCE(CASE WHEN n = 24 THEN events < 0.5 * ea END, false) AS events_alert,
+       COALESCE(CASE WHEN n = 24 THEN purchases < 0.5 * pa END, false) AS purchase_alert
+FROM win ORDER BY hour_start
+""")
+

@@ -97,3 +97,71 @@ def conform_declared_silver(silver: DataFrame) -> DataFrame:
         F.lpad(F.month(d).cast("string"), 2, "0").alias("month"),
         F.lpad(F.dayofmonth(d).cast("string"), 2, "0").alias("day"),
     )
+
+
+# Reference SQL (DuckDB) for silver over a table ``event_log``; the reports'
+# reference SQL nests it as the CTE ``silver``.
+SILVER_SQL = r"""
+WITH ranked AS (
+    SELECT "timestamp", user_id, session_id, event_type, product_id, quantity, price, category, search_query,
+           row_number() OVER (
+               PARTITION BY user_id, session_id, "timestamp", event_type, product_id
+               ORDER BY price DESC NULLS LAST, quantity DESC NULLS LAST,
+                        category DESC NULLS LAST, search_query DESC NULLS LAST) AS rn
+    FROM event_log
+),
+kept AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
+shaped AS (
+    SELECT *,
+           regexp_full_match("timestamp", '(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?') AS ok,
+           regexp_extract("timestamp", '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$',
+                          ['d', 't', 'f', 'z']) AS p
+    FROM kept
+),
+parsed AS (
+    SELECT * EXCLUDE (ok, p),
+           CASE WHEN ok THEN make_timestamp(epoch_us(try_strptime(
+               p.d || 'T' || p.t || '.' || rpad(substr(p.f, 2), 6, '0')
+                   || CASE WHEN p.z IN ('', 'Z') THEN '+00:00' ELSE p.z END,
+               '%Y-%m-%dT%H:%M:%S.%f%z'))) END AS event_time
+    FROM shaped
+)
+SELECT "timestamp", user_id, session_id, event_type, product_id, quantity, price, category, search_query,
+       event_time,
+       CAST(hour(event_time) AS INTEGER) AS event_hour,
+       CAST(event_time AS DATE) AS event_date,
+       user_id || '_' || session_id || '_' || md5(to_json([user_id, session_id, "timestamp", event_type, product_id])) AS event_id,
+       CASE WHEN event_type = 'purchase' THEN CAST(price * quantity AS DECIMAL(18,2))
+            ELSE CAST(0 AS DECIMAL(18,2)) END AS amount,
+       'Product ' || product_id AS product_name
+FROM parsed
+"""
+
+
+def with_silver(sql: str) -> str:
+    """Reference SQL over the CTE ``silver``, which is built from ``event_log``."""
+    return f"WITH silver AS ({SILVER_SQL})\n{sql}"
+
+
+BUILD_SILVER_SQL = with_silver("SELECT * FROM silver")
+
+NORMALIZE_BLANK_FIELDS_SQL = r"""
+SELECT
+    CASE WHEN NOT regexp_full_match("timestamp", '[\s\p{Z}\x0B\x85]*') THEN "timestamp" END AS "timestamp",
+    CASE WHEN NOT regexp_full_match(user_id, '[\s\p{Z}\x0B\x85]*') THEN user_id END AS user_id,
+    CASE WHEN NOT regexp_full_match(session_id, '[\s\p{Z}\x0B\x85]*') THEN session_id END AS session_id,
+    CASE WHEN NOT regexp_full_match(event_type, '[\s\p{Z}\x0B\x85]*') THEN event_type END AS event_type,
+    CASE WHEN NOT regexp_full_match(product_id, '[\s\p{Z}\x0B\x85]*') THEN product_id END AS product_id,
+    quantity, price,
+    CASE WHEN NOT regexp_full_match(category, '[\s\p{Z}\x0B\x85]*') THEN category END AS category,
+    CASE WHEN NOT regexp_full_match(search_query, '[\s\p{Z}\x0B\x85]*') THEN search_query END AS search_query,
+    source_file, run_id
+FROM event_log
+"""
+
+CONFORM_DECLARED_SILVER_SQL = with_silver("""
+SELECT "timestamp", event_date, event_hour, user_id, session_id, event_type, product_id, quantity, price,
+       category, search_query,
+       strftime(event_date, '%Y') AS year, strftime(event_date, '%m') AS month, strftime(event_date, '%d') AS day
+FROM silver
+""")
