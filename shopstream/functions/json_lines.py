@@ -29,7 +29,7 @@ def strip_line_end(value: Column) -> Column:
 
 def _json_type(doc: Column, field: str) -> Column:
     """Type name of a top-level value: NULL if absent, VOID for JSON null."""
-    return F.schema_of_variant(F.variant_get(doc, f"$.{field}"))
+    return F.schema_of_variant(F.variant_get(doc, f"$.{field}", "variant"))
 
 
 def parse_event_line(value: Column) -> Column:

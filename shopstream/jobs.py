@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.config import new_work_dir, use_utc
-from shopstream.operators import gold, reports, silver as silver_ops
-from shopstream.plans.lake import Lake
+from shopstream.operators import gold, quality, reports, silver as silver_ops
+from shopstream.plans import etl, incremental
+from shopstream.plans.lake import GOLD_TABLES, Lake
+from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS
+from shopstream.sources import landing
 from shopstream.sources.sinks import overwrite_layer
 from shopstream.sources.tables import read_table, table_path
 
@@ -183,3 +186,212 @@ def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.volume_drop_alerts(spark, silver_of(spark, tables_dir))
+
+
+# ---- landing zone -----------------------------------------------------------
+
+
+def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    use_utc(spark)
+    return (
+        read_table(spark, tables_dir, "landing_files"),
+        read_table(spark, tables_dir, "file_bookmarks"),
+        read_table(spark, tables_dir, "landing_lines"),
+    )
+
+
+def read_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.read_raw_events(read_table(spark, tables_dir, "landing_lines"))
+
+
+def read_landing_partitions(
+    spark: SparkSession, tables_dir: str, since: str = "2025-03-29 00:00", until: str = "2025-03-30 00:00"
+) -> DataFrame:
+    return landing.read_landing_partitions(read_table(spark, tables_dir, "landing_lines"), since, until)
+
+
+def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes valid events to bronze and rejected lines to the quarantine table;
+    returns the quarantine read back."""
+    lake = Lake(new_work_dir(spark, "quarantine_events"))
+    valid, rejected = landing.split_valid_rejected(read_table(spark, tables_dir, "landing_lines"))
+    overwrite_layer(valid, lake.bronze)
+    overwrite_layer(rejected, lake.quarantine)
+    return spark.read.parquet(lake.quarantine)
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    return landing.landing_file_audit(landing.new_landing_files(files, bookmarks), lines)
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.schema_drift_report(read_table(spark, tables_dir, "landing_lines"))
+
+
+def changed_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, bookmarks, _ = _landing(spark, tables_dir)
+    return quality.changed_landing_files(files, bookmarks)
+
+
+def expired_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.expired_landing_files(read_table(spark, tables_dir, "event_log"), read_table(spark, tables_dir, "landing_files"))
+
+
+# ---- bronze audits ----------------------------------------------------------
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_profile(read_table(spark, tables_dir, "event_log"))
+
+
+def dedup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedup_audit(read_table(spark, tables_dir, "event_log"))
+
+
+def reprocessing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reprocessing_audit(read_table(spark, tables_dir, "event_log"))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return quality.late_event_report(read_table(spark, tables_dir, "event_log"))
+
+
+def unknown_product_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_product_events(silver_of(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
+
+
+# ---- gold checks ------------------------------------------------------------
+
+
+def _materialized_silver(spark: SparkSession, tables_dir: str, job: str) -> tuple[Lake, DataFrame]:
+    """Writes silver once so several gold computations read it, not bronze."""
+    lake = Lake(new_work_dir(spark, job), base_bronze=table_path(tables_dir, "event_log"))
+    overwrite_layer(silver_of(spark, tables_dir), lake.silver, ["event_date"])
+    return lake, lake.read_silver(spark)
+
+
+def gold_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, silver = _materialized_silver(spark, tables_dir, "gold_invariants")
+    return quality.gold_invariants(silver)
+
+
+def reconcile_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, silver = _materialized_silver(spark, tables_dir, "reconcile_gold")
+    return quality.reconcile_gold(silver)
+
+
+def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds silver and the five gold tables, then counts every layer table."""
+    lake, _ = _materialized_silver(spark, tables_dir, "layer_counts")
+    etl.rebuild_gold(spark, lake)
+    tables = [("bronze", "events", table_path(tables_dir, "event_log")), ("silver", "events_cleaned", lake.silver)]
+    tables += [("gold", name, lake.gold(name)) for name in GOLD_TABLES]
+    return quality.layer_counts(spark, tables)
+
+
+# ---- pipeline ---------------------------------------------------------------
+
+
+def _pipeline_lake(spark: SparkSession, tables_dir: str, job: str) -> Lake:
+    use_utc(spark)
+    return Lake(new_work_dir(spark, job), base_bronze=table_path(tables_dir, "event_log"))
+
+
+def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled run over the existing bronze log and the new landing files."""
+    lake = _pipeline_lake(spark, tables_dir, "etl_run")
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    return etl.run_etl(spark, lake, files, lines, bookmarks)
+
+
+def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends new files' events to bronze, commits them, returns the appended rows."""
+    lake = _pipeline_lake(spark, tables_dir, "ingest_new_files")
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    done = etl.ingest_new_files(spark, lake, files, lines, bookmarks)
+    if done.rows is None:
+        return spark.createDataFrame([], BRONZE_SCHEMA).select(*EVENT_FIELDS, "source_file")
+    return done.rows.select(*EVENT_FIELDS, "source_file")
+
+
+def resume_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An ingest that wrote bronze but failed before committing, started again."""
+    lake = _pipeline_lake(spark, tables_dir, "resume_after_failure")
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    failed = etl.ingest_new_files(spark, lake, files, lines, bookmarks, commit=False)
+    retried = etl.ingest_new_files(spark, lake, files, lines, bookmarks)
+    if retried.rows is None:
+        return spark.createDataFrame([], "source_file string, row_count bigint")
+    assert retried.run_id == failed.run_id
+    bronze = spark.read.parquet(lake.bronze).filter(F.col("run_id") == retried.run_id)
+    return bronze.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def refresh_silver_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full silver over event_log, then an ingest and a refresh of touched days."""
+    lake = _pipeline_lake(spark, tables_dir, "refresh_silver_days")
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    etl.rebuild_silver(spark, lake)
+    done = etl.ingest_new_files(spark, lake, files, lines, bookmarks)
+    if done.rows is not None:
+        incremental.refresh_silver_days(spark, lake, incremental.touched_days(done.rows))
+    return lake.read_silver(spark)
+
+
+def _incremental_lake(spark: SparkSession, tables_dir: str, job: str) -> Lake:
+    """Bronze = event_log; silver and per-day gold built in full, then one
+    ingest refreshed day by day."""
+    lake = _pipeline_lake(spark, tables_dir, job)
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    etl.rebuild_silver(spark, lake)
+    incremental.build_gold_incrementally(spark, lake)
+    done = etl.ingest_new_files(spark, lake, files, lines, bookmarks)
+    if done.rows is not None:
+        days = incremental.touched_days(done.rows)
+        incremental.refresh_silver_days(spark, lake, days)
+        incremental.build_gold_incrementally(spark, lake, days)
+    return lake
+
+
+def _full_lake(spark: SparkSession, tables_dir: str, job: str) -> Lake:
+    """Bronze = event_log plus the new files in one ingest; silver and every
+    gold table rebuilt from scratch by their direct definitions."""
+    lake = _pipeline_lake(spark, tables_dir, job)
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    etl.ingest_new_files(spark, lake, files, lines, bookmarks)
+    silver = etl.rebuild_silver(spark, lake)
+    etl.rebuild_gold(spark, lake)
+    for name in ("category_daily", "daily_activity"):
+        overwrite_layer(incremental.daily_tables(silver)[name], lake.partials(name), ["event_date"])
+    return lake
+
+
+def _compared_tables(spark: SparkSession, full: Lake, inc: Lake, names: list[str]) -> DataFrame:
+    def table(lake: Lake, name: str, per_day: tuple[str, ...]) -> DataFrame:
+        if name == "events_cleaned":
+            return lake.read_silver(spark)
+        if name in per_day:
+            return incremental.read_daily(spark, lake, name)
+        return lake.read_gold(spark, name)
+
+    full_daily = ("category_daily", "daily_activity")
+    inc_daily = ("hourly_revenue", "category_daily", "daily_activity")
+    return incremental.mismatch_report({n: (table(full, n, full_daily), table(inc, n, inc_daily)) for n in names})
+
+
+def refresh_gold_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold refreshed for the touched days only, compared with a full rebuild."""
+    inc = _incremental_lake(spark, tables_dir, "refresh_gold_days")
+    full_lake = _full_lake(spark, tables_dir, "refresh_gold_days-full")
+    names = ["hourly_revenue", "category_daily", "daily_activity", *[g for g in GOLD_TABLES if g != "hourly_revenue"]]
+    return _compared_tables(spark, full_lake, inc, names)
+
+
+def incremental_equals_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver and gold after a batched, day-refreshed ingest versus one full rebuild."""
+    inc = _incremental_lake(spark, tables_dir, "incremental_equals_full")
+    full = _full_lake(spark, tables_dir, "incremental_equals_full-full")
+    names = ["events_cleaned", *GOLD_TABLES, "category_daily", "daily_activity"]
+    return _compared_tables(spark, full, inc, names)

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopstream.functions.timestamps import parse_event_time, utc_date
 from shopstream.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from shopstream.sources.tables import path_exists
 
@@ -64,9 +66,47 @@ class Lake:
             return spark.createDataFrame([], BRONZE_SCHEMA)
         return reduce(DataFrame.unionByName, parts)
 
+    def read_bronze_days(self, spark: SparkSession, days: "DaySet") -> DataFrame:
+        """Bronze rows whose event_date is in ``days``.
+
+        Increments are pruned on their event_date partitions; the base table is
+        filtered on the date parsed from its timestamp text.
+        """
+        parts = []
+        if self.base_bronze:
+            base = spark.read.parquet(self.base_bronze).select(*BRONZE_COLUMNS)
+            parts.append(base.filter(days.contains(utc_date(parse_event_time(F.col("timestamp"))))))
+        if path_exists(spark, self.bronze):
+            inc = spark.read.parquet(self.bronze)
+            parts.append(inc.filter(days.contains(F.col("event_date"))).select(*BRONZE_COLUMNS))
+        if not parts:
+            return spark.createDataFrame([], BRONZE_SCHEMA)
+        return reduce(DataFrame.unionByName, parts)
+
     def read_silver(self, spark: SparkSession) -> DataFrame:
         """Silver as written, partitioned by event_date, in column order."""
         return spark.read.schema(SILVER_SCHEMA).parquet(self.silver).select(*SILVER_COLUMNS)
 
     def read_gold(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.gold(name))
+
+
+@dataclass(frozen=True)
+class DaySet:
+    """A set of event dates, where ``None`` stands for the NULL-date group."""
+
+    dates: tuple
+    with_null: bool
+
+    @staticmethod
+    def of(df: DataFrame, column: str = "event_date") -> "DaySet":
+        """The distinct dates of a column: one row per calendar day at most."""
+        found = [r[0] for r in df.select(column).distinct().collect()]
+        return DaySet(tuple(sorted(d for d in found if d is not None)), any(d is None for d in found))
+
+    def contains(self, col) -> "F.Column":
+        cond = col.isin(*self.dates) if self.dates else F.lit(False)
+        return (cond | col.isNull()) if self.with_null else cond
+
+    def is_empty(self) -> bool:
+        return not self.dates and not self.with_null
