@@ -46,3 +46,14 @@ def utc_hour_start(ts: Column) -> Column:
     """The instant truncated to its UTC hour."""
     micros = F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR
     return F.timestamp_micros(micros)
+
+
+def event_time_sql(col: str) -> str:
+    """Reference SQL (DuckDB) of :func:`parse_event_time` for column ``col``."""
+    pat = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    p = f"regexp_extract({col}, '{pat}', ['d', 't', 'f', 'z'])"
+    return (
+        f"CASE WHEN regexp_matches({col}, '{pat}') THEN make_timestamp(epoch_us(try_strptime("
+        f"{p}.d || 'T' || {p}.t || '.' || rpad(substr({p}.f, 2), 6, '0') || "
+        f"CASE WHEN {p}.z IN ('', 'Z') THEN '+00:00' ELSE {p}.z END, '%Y-%m-%dT%H:%M:%S.%f%z'))) END"
+    )

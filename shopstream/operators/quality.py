@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.paths import write_minute
-from shopstream.functions.timestamps import parse_event_time, utc_date
+from shopstream.functions.timestamps import event_time_sql, parse_event_time, utc_date
 from shopstream.operators import gold, reports
-from shopstream.operators.silver import DEDUP_KEY, SURVIVOR_ORDER
+from shopstream.operators.silver import DEDUP_KEY, SURVIVOR_ORDER, with_silver
 from shopstream.schema import EVENT_FIELDS
 from shopstream.sources.tables import path_exists
 
@@ -216,3 +216,81 @@ def reconcile_gold(silver: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_expected"), F.col("value"))).alias("expected"),
         F.max(F.when(~F.col("is_expected"), F.col("value"))).alias("actual"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables.
+def _unexpected_sql(c: str) -> str:
+    if c in ("timestamp", "user_id", "session_id", "event_type"):
+        return f'"{c}" IS NULL'
+    known = "('page_view', 'add_to_cart', 'remove_from_cart', 'purchase')"
+    if c in ("product_id", "category"):
+        return f"(event_type IN {known} AND {c} IS NULL) OR (event_type = 'search' AND {c} IS NOT NULL)"
+    if c in ("quantity", "price"):
+        return (f"(event_type IN ('add_to_cart', 'remove_from_cart', 'purchase') AND {c} IS NULL)"
+                f" OR (event_type IN ('page_view', 'search') AND {c} IS NOT NULL)")
+    return f"(event_type = 'search' AND {c} IS NULL) OR (event_type IN {known} AND {c} IS NOT NULL)"
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT event_type, '{c}' AS "column", CAST(count_if("{c}" IS NULL) AS BIGINT) AS nulls,
+       CAST(count_if(coalesce({_unexpected_sql(c)}, false)) AS BIGINT) AS unexpected
+FROM event_log GROUP BY event_type"""
+    for c in EVENT_FIELDS
+)
+
+DEDUP_AUDIT_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+               PARTITION BY user_id, session_id, "timestamp", event_type, product_id
+               ORDER BY price DESC NULLS LAST, quantity DESC NULLS LAST,
+                        category DESC NULLS LAST, search_query DESC NULLS LAST) AS rn
+    FROM event_log),
+survivors AS (SELECT * FROM ranked WHERE rn = 1),
+judged AS (
+    SELECT r.*, CAST({event_time_sql('r."timestamp"')} AS DATE) AS event_date,
+           r.rn > 1 AND r.quantity IS NOT DISTINCT FROM s.quantity AND r.price IS NOT DISTINCT FROM s.price
+               AND r.category IS NOT DISTINCT FROM s.category AND r.search_query IS NOT DISTINCT FROM s.search_query AS exact
+    FROM ranked r JOIN survivors s
+      ON r.user_id IS NOT DISTINCT FROM s.user_id AND r.session_id IS NOT DISTINCT FROM s.session_id
+     AND r."timestamp" IS NOT DISTINCT FROM s."timestamp" AND r.event_type IS NOT DISTINCT FROM s.event_type
+     AND r.product_id IS NOT DISTINCT FROM s.product_id)
+SELECT event_date, COUNT(*) AS rows_in, CAST(count_if(rn = 1) AS BIGINT) AS rows_out,
+       CAST(count_if(exact) AS BIGINT) AS exact_copies, CAST(count_if(rn > 1 AND NOT exact) AS BIGINT) AS conflicting
+FROM judged GROUP BY event_date
+"""
+
+REPROCESSING_AUDIT_SQL = """
+SELECT source_file, COUNT(DISTINCT run_id) AS batches, COUNT(*) AS rows FROM event_log GROUP BY source_file
+"""
+
+EXPIRED_LANDING_FILES_SQL = """
+SELECT source_file, COUNT(*) AS row_count, MAX(run_id) AS last_run FROM event_log
+WHERE source_file NOT IN (SELECT file_path FROM landing_files) GROUP BY source_file
+"""
+
+CHANGED_LANDING_FILES_SQL = """
+SELECT b.file_path, b.modified_at AS bookmarked_at, f.modified_at AS current_at, b.run_id
+FROM file_bookmarks b JOIN landing_files f USING (file_path) WHERE b.modified_at <> f.modified_at
+"""
+
+UNKNOWN_PRODUCT_EVENTS_SQL = with_silver("""
+SELECT product_id, COUNT(*) AS event_count, CAST(count_if(event_type = 'purchase') AS BIGINT) AS purchase_count,
+       MIN(event_time) AS first_seen, MAX(event_time) AS last_seen
+FROM silver WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product_catalog)
+GROUP BY product_id
+""")
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH timed AS (
+    SELECT strptime(regexp_extract(source_file, 'year=(\\d{{4}})', 1) || '-' || regexp_extract(source_file, 'month=(\\d{{2}})', 1)
+             || '-' || regexp_extract(source_file, 'day=(\\d{{2}})', 1) || ' ' || regexp_extract(source_file, 'hour=(\\d{{2}})', 1)
+             || ':' || regexp_extract(source_file, 'minute=(\\d{{2}})', 1), '%Y-%m-%d %H:%M') AS wm,
+           {event_time_sql('"timestamp"')} AS et
+    FROM event_log)
+SELECT CAST(wm AS DATE) AS landing_date, COUNT(*) AS events, CAST(count_if(et IS NULL) AS BIGINT) AS unparsed,
+       CAST(count_if(epoch_us(wm) - epoch_us(et) > 3600000000) AS BIGINT) AS late,
+       CAST(count_if(epoch_us(wm) - epoch_us(et) > 86400000000) AS BIGINT) AS very_late,
+       CAST(count_if(epoch_us(et) > epoch_us(wm) + 300000000) AS BIGINT) AS ahead,
+       MAX((epoch_us(wm) - epoch_us(et)) / 3600000000.0) AS max_lateness_hours
+FROM timed GROUP BY 1
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.json_lines import is_blank_line, parse_event_line, strip_line_end
 from shopstream.functions.paths import path_parts, write_minute
-from shopstream.functions.timestamps import parse_event_time
+from shopstream.functions.timestamps import event_time_sql, parse_event_time
 from shopstream.schema import EVENT_FIELDS, EVENT_TYPES
 
 
@@ -190,3 +190,128 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
         type_rows.select(F.lit("event_type").alias("kind"), "value", "line_count", "first_file")
     )
 
+
+
+# Reference SQL (DuckDB) over the tables landing_files, file_bookmarks and
+# landing_lines. ``typed`` holds each line's JSON document and typed fields.
+_BLANK_SQL = r"regexp_full_match(value, '[\s\p{Z}\x0B\x85]*')"
+_STRING_TYPED = ",\n".join(
+    f"CASE WHEN json_type(j, '$.{c}') = 'VARCHAR' THEN j ->> '$.{c}' END AS {c}" for c in
+    ["timestamp", "user_id", "session_id", "event_type", "product_id"]
+)
+_TYPED_LINES_SQL = f"""
+typed AS (
+    SELECT source_file, line_no, value, j,
+           coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+           {_STRING_TYPED},
+           CASE WHEN json_type(j, '$.quantity') IN ('UBIGINT', 'BIGINT') THEN CAST(j ->> '$.quantity' AS BIGINT) END AS quantity,
+           CASE WHEN json_type(j, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN TRY_CAST(j ->> '$.price' AS DECIMAL(10,2)) END AS price,
+           CASE WHEN json_type(j, '$.category') = 'VARCHAR' THEN j ->> '$.category' END AS category,
+           CASE WHEN json_type(j, '$.search_query') = 'VARCHAR' THEN j ->> '$.search_query' END AS search_query,
+           (json_type(j, '$.timestamp') NOT IN ('VARCHAR', 'NULL') OR json_type(j, '$.user_id') NOT IN ('VARCHAR', 'NULL')
+            OR json_type(j, '$.session_id') NOT IN ('VARCHAR', 'NULL') OR json_type(j, '$.event_type') NOT IN ('VARCHAR', 'NULL')
+            OR json_type(j, '$.product_id') NOT IN ('VARCHAR', 'NULL') OR json_type(j, '$.category') NOT IN ('VARCHAR', 'NULL')
+            OR json_type(j, '$.search_query') NOT IN ('VARCHAR', 'NULL')
+            OR json_type(j, '$.quantity') NOT IN ('UBIGINT', 'BIGINT', 'NULL')
+            OR json_type(j, '$.price') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')) AS wrong_raw
+    FROM (SELECT *, TRY_CAST(value AS JSON) AS j FROM lines))
+"""
+_NINE = "\"timestamp\", user_id, session_id, event_type, product_id, quantity, price, category, search_query"
+_NEW_FILES_SQL = """
+new_files AS (
+    SELECT f.file_path, f.modified_at FROM landing_files f LEFT JOIN file_bookmarks b USING (file_path)
+    WHERE b.file_path IS NULL OR f.modified_at > b.modified_at)
+"""
+
+READ_RAW_EVENTS_SQL = f"""
+WITH lines AS (SELECT * FROM landing_lines), {_TYPED_LINES_SQL}
+SELECT {", ".join(f"CASE WHEN is_object THEN {c} END AS {c}" for c in _NINE.replace('"', '').split(", "))},
+       source_file,
+       CASE WHEN NOT is_object OR coalesce(wrong_raw, false) THEN regexp_replace(value, '\\r$', '') END AS corrupt_record
+FROM typed WHERE NOT {_BLANK_SQL}
+"""
+
+READ_LANDING_PARTITIONS_SQL = f"""
+WITH lines AS (
+    SELECT * FROM landing_lines
+    WHERE try_strptime(regexp_extract(source_file, 'year=(\\d{{4}})', 1) || '-' || regexp_extract(source_file, 'month=(\\d{{2}})', 1)
+            || '-' || regexp_extract(source_file, 'day=(\\d{{2}})', 1) || ' ' || regexp_extract(source_file, 'hour=(\\d{{2}})', 1)
+            || ':' || regexp_extract(source_file, 'minute=(\\d{{2}})', 1), '%Y-%m-%d %H:%M')
+          >= TIMESTAMP '2025-03-29 00:00:00'
+      AND try_strptime(regexp_extract(source_file, 'year=(\\d{{4}})', 1) || '-' || regexp_extract(source_file, 'month=(\\d{{2}})', 1)
+            || '-' || regexp_extract(source_file, 'day=(\\d{{2}})', 1) || ' ' || regexp_extract(source_file, 'hour=(\\d{{2}})', 1)
+            || ':' || regexp_extract(source_file, 'minute=(\\d{{2}})', 1), '%Y-%m-%d %H:%M')
+          < TIMESTAMP '2025-03-30 00:00:00'),
+{_TYPED_LINES_SQL}
+SELECT {_NINE},
+       regexp_extract(source_file, 'year=(\\d{{4}})', 1) AS year, regexp_extract(source_file, 'month=(\\d{{2}})', 1) AS month,
+       regexp_extract(source_file, 'day=(\\d{{2}})', 1) AS day, regexp_extract(source_file, 'hour=(\\d{{2}})', 1) AS hour,
+       regexp_extract(source_file, 'minute=(\\d{{2}})', 1) AS minute
+FROM typed WHERE is_object
+"""
+
+INGEST_NEW_FILES_SQL = f"""
+WITH {_NEW_FILES_SQL},
+lines AS (SELECT * FROM landing_lines WHERE source_file IN (SELECT file_path FROM new_files)),
+{_TYPED_LINES_SQL}
+SELECT {_NINE}, source_file FROM typed WHERE is_object
+"""
+
+_PRESENT = "({c} IS NOT NULL AND NOT regexp_full_match({c}, '[\\s\\p{{Z}}\\x0B\\x85]*'))"
+QUARANTINE_EVENTS_SQL = f"""
+WITH lines AS (SELECT * FROM landing_lines), {_TYPED_LINES_SQL},
+judged AS (
+    SELECT source_file, line_no, value,
+           CASE WHEN NOT is_object THEN ['not_json'] ELSE list_sort(list_filter([
+               CASE WHEN coalesce(wrong_raw, false) THEN 'wrong_type' END,
+               CASE WHEN ({event_time_sql('"timestamp"')}) IS NULL THEN 'bad_timestamp' END,
+               CASE WHEN NOT ({_PRESENT.format(c='user_id')} AND {_PRESENT.format(c='session_id')}) THEN 'missing_id' END,
+               CASE WHEN coalesce(event_type NOT IN ('page_view', 'add_to_cart', 'remove_from_cart', 'purchase', 'search'), true)
+                    THEN 'bad_event_type' END,
+               CASE WHEN coalesce(event_type <> 'search', true)
+                     AND NOT ({_PRESENT.format(c='product_id')} AND {_PRESENT.format(c='category')}) THEN 'missing_product' END,
+               CASE WHEN coalesce(event_type IN ('add_to_cart', 'remove_from_cart', 'purchase'), false)
+                     AND (quantity IS NULL OR price IS NULL) THEN 'missing_amount' END,
+               CASE WHEN coalesce(event_type = 'search', false) AND NOT {_PRESENT.format(c='search_query')}
+                    THEN 'missing_query' END], lambda x: x IS NOT NULL)) END AS reasons
+    FROM typed)
+SELECT * FROM judged WHERE len(reasons) > 0
+"""
+
+LANDING_FILE_AUDIT_SQL = f"""
+WITH {_NEW_FILES_SQL},
+lines AS (SELECT * FROM landing_lines WHERE source_file IN (SELECT file_path FROM new_files)),
+{_TYPED_LINES_SQL},
+timed AS (SELECT *, CASE WHEN is_object THEN {event_time_sql('"timestamp"')} END AS t FROM typed),
+per_file AS (
+    SELECT source_file, CAST(count_if(is_object) AS BIGINT) AS events,
+           CAST(count_if(NOT is_object AND NOT {_BLANK_SQL}) AS BIGINT) AS malformed
+    FROM timed GROUP BY source_file),
+firsts AS (
+    SELECT source_file, event_type, category, product_id,
+           row_number() OVER (PARTITION BY source_file ORDER BY t, line_no) AS rn
+    FROM timed WHERE t IS NOT NULL),
+rows AS (
+    SELECT n.file_path AS file, COALESCE(p.events, 0) AS events, COALESCE(p.malformed, 0) AS malformed,
+           s.event_type, s.category, s.product_id
+    FROM new_files n LEFT JOIN per_file p ON p.source_file = n.file_path
+    LEFT JOIN (SELECT * FROM firsts WHERE rn = 1) s ON s.source_file = n.file_path)
+SELECT * FROM rows
+UNION ALL
+SELECT 'ALL', CAST(COALESCE(SUM(events), 0) AS BIGINT), CAST(COALESCE(SUM(malformed), 0) AS BIGINT), NULL, NULL, NULL FROM rows
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH lines AS (SELECT * FROM landing_lines), {_TYPED_LINES_SQL},
+objects AS (SELECT * FROM typed WHERE is_object),
+keys AS (SELECT source_file, unnest(list_distinct(json_keys(j))) AS value FROM objects)
+SELECT 'key' AS kind, value, COUNT(*) AS line_count, MIN(source_file) AS first_file FROM keys
+WHERE value NOT IN ('timestamp', 'user_id', 'session_id', 'event_type', 'product_id', 'quantity', 'price', 'category',
+                    'search_query')
+GROUP BY value
+UNION ALL
+SELECT 'event_type', event_type, COUNT(*), MIN(source_file) FROM objects
+WHERE event_type IS NOT NULL AND event_type NOT IN ('page_view', 'add_to_cart', 'remove_from_cart', 'purchase', 'search')
+GROUP BY event_type
+"""
