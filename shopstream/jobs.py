@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.config import new_work_dir, use_utc
 from shopstream.operators import gold, quality, reports, silver as silver_ops
-from shopstream.plans import etl, incremental
+from shopstream.functions.paths import partition_path, path_parts
+from shopstream.plans import etl, incremental, sql_reports
 from shopstream.plans.lake import GOLD_TABLES, Lake
-from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS
-from shopstream.sources import landing
+from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS, PATH_PARTS
+from shopstream.sources import catalog, landing, sinks
 from shopstream.sources.sinks import overwrite_layer
 from shopstream.sources.tables import read_table, table_path
 
@@ -395,3 +397,69 @@ def incremental_equals_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     full = _full_lake(spark, tables_dir, "incremental_equals_full-full")
     names = ["events_cleaned", *GOLD_TABLES, "category_daily", "daily_activity"]
     return _compared_tables(spark, full, inc, names)
+
+
+# ---- sinks and catalog ------------------------------------------------------
+
+
+def write_partitioned_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze by landing minute and silver by event day, counted per partition."""
+    lake = _pipeline_lake(spark, tables_dir, "write_partitioned_layers")
+    raw = read_table(spark, tables_dir, "event_log")
+    bronze = raw.select("*", *path_parts(F.col("source_file")))
+    sinks.write_partitioned(bronze, lake.bronze, PATH_PARTS)
+    sinks.write_partitioned(silver_ops.build_silver(raw), lake.silver, ["event_date"])
+    parts_schema = T.StructType(BRONZE_SCHEMA.fields + [T.StructField(p, T.StringType()) for p in PATH_PARTS])
+    bronze_back = spark.read.schema(parts_schema).parquet(lake.bronze)
+    bronze_counts = bronze_back.groupBy(*PATH_PARTS).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("bronze").alias("layer"),
+        partition_path([F.col(p) for p in PATH_PARTS]).alias("partition"),
+        "row_count",
+    )
+    silver_counts = lake.read_silver(spark).groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("silver").alias("layer"),
+        F.concat(F.lit("event_date="), F.col("event_date").cast("string")).alias("partition"),
+        "row_count",
+    )
+    return bronze_counts.unionByName(silver_counts)
+
+
+def write_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """event_log written back as gzipped JSON Lines in minute folders, read back."""
+    root = new_work_dir(spark, "write_landing_files")
+    sinks.write_landing(read_table(spark, tables_dir, "event_log"), root)
+    return sinks.read_landing(spark, root).select(*EVENT_FIELDS, *PATH_PARTS)
+
+
+def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 1000 rows of the category-by-day report as CSV, read back."""
+    path = new_work_dir(spark, "export_report_csv")
+    report = category_daily(spark, tables_dir)
+    sinks.export_csv(report, path, limit=1000)
+    return sinks.read_csv(spark, path, report.schema)
+
+
+def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-user profile saved as the managed table user_activity_export."""
+    fallback = new_work_dir(spark, "export_table")
+    return sinks.export_table(gold.user_profile(silver_of(spark, tables_dir)), "user_activity_export", fallback)
+
+
+def _published(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    lake, _ = _materialized_silver(spark, tables_dir, job)
+    etl.rebuild_gold(spark, lake)
+    tables = [("bronze", "events", table_path(tables_dir, "event_log"), None),
+              ("silver", "events_cleaned", lake.silver, ["event_date"])]
+    tables += [("gold", name, lake.gold(name), None) for name in GOLD_TABLES]
+    return catalog.register_layers(spark, tables)
+
+
+def register_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes bronze, silver and gold in the catalog and counts them by SQL."""
+    return _published(spark, tables_dir, "register_layers")
+
+
+def sql_report(spark: SparkSession, tables_dir: str, name: str = "conversion_funnel") -> DataFrame:
+    """Publishes the layers, then runs one named SQL report over them."""
+    _published(spark, tables_dir, "sql_report")
+    return sql_reports.sql_report(spark, name)

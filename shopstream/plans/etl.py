@@ -182,3 +182,21 @@ def run_etl(
     commit_bookmarks(spark, lake, current, new, run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return run_counts(spark, lake)
 
+
+
+def _etl_run_sql() -> str:
+    from shopstream.sources.catalog import _gold_counts_sql, _with_bronze_silver
+    from shopstream.sources.landing import INGEST_NEW_FILES_SQL
+
+    appended = INGEST_NEW_FILES_SQL.strip()
+    bronze = (
+        "SELECT \"timestamp\", user_id, session_id, event_type, product_id, quantity, price, category, search_query "
+        "FROM event_log UNION ALL SELECT \"timestamp\", user_id, session_id, event_type, product_id, quantity, price, "
+        f"category, search_query FROM ({appended})"
+    )
+    body = f"SELECT * FROM ({_gold_counts_sql()}) UNION ALL SELECT 'bronze', 'events', COUNT(*) FROM bronze"
+    return _with_bronze_silver(bronze, body)
+
+
+# Reference SQL (DuckDB): rows per table after one run over the input tables.
+ETL_RUN_SQL = _etl_run_sql()

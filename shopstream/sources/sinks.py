@@ -16,8 +16,20 @@ from shopstream.functions.paths import path_parts
 from shopstream.schema import EVENT_FIELDS, EVENT_SCHEMA, PATH_PARTS
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Groups rows by output partition before a partitioned write.
+
+    The REBALANCE hint shuffles on the partition columns, so each task writes
+    few files per partition, and lets AQE split a partition that is too large
+    (a busy day, say) across several tasks instead of one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def overwrite_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
+    if partition_by:
+        df = clustered(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,7 +39,7 @@ def overwrite_layer(df: DataFrame, path: str, partition_by: list[str] | None = N
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for."""
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -35,9 +47,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Partitioned Parquet; rows are clustered by partition first so each
-    task writes few files per partition."""
-    df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Partitioned Parquet, replacing what was at ``path``."""
+    overwrite_layer(df, path, partition_by)
 
 
 def export_csv(df: DataFrame, path: str, limit: int | None = 1000) -> None:
@@ -67,10 +78,25 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def export_table(df: DataFrame, name: str) -> DataFrame:
-    """Saves a large result as a managed table, replacing an earlier one."""
-    df.write.mode("overwrite").saveAsTable(name)
-    return df.sparkSession.table(name)
+def export_table(df: DataFrame, name: str, fallback_location: str | None = None) -> DataFrame:
+    """Saves a large result as a managed table, replacing an earlier one.
+
+    A session catalog kept in memory forgets its tables when the session ends
+    while their files stay in the warehouse, and Spark refuses to create a
+    managed table over such a leftover folder. The leftover is not deleted: the
+    table is then created over ``fallback_location`` instead.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) or fallback_location is None:
+        df.write.mode("overwrite").saveAsTable(name)
+        return spark.table(name)
+    try:
+        df.write.mode("overwrite").saveAsTable(name)
+    except Exception as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        df.write.mode("overwrite").option("path", fallback_location).saveAsTable(name)
+    return spark.table(name)
 
 
 def write_landing(events: DataFrame, root: str) -> None:
@@ -81,7 +107,7 @@ def write_landing(events: DataFrame, root: str) -> None:
     parts = path_parts(F.col("source_file"))
     out = events.select(*EVENT_FIELDS, *parts)
     (
-        out.repartition(*PATH_PARTS).write.mode("overwrite")
+        clustered(out, PATH_PARTS).write.mode("overwrite")
         .partitionBy(*PATH_PARTS)
         .option("compression", "gzip")
         .option("ignoreNullFields", False)
@@ -93,3 +119,15 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON Lines with the nine-field schema and the folder parts."""
     schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(p, T.StringType()) for p in PATH_PARTS])
     return spark.read.schema(schema).json(root)
+
+
+# Reference SQL (DuckDB) for what the landing write reads back.
+def _part_sql(name: str, width: int) -> str:
+    return f"NULLIF(regexp_extract(source_file, '(?:^|/){name}=(\\d{{{width}}})(?:/|$)', 1), '') AS {name}"
+
+
+WRITE_LANDING_FILES_SQL = f"""
+SELECT "timestamp", user_id, session_id, event_type, product_id, quantity, price, category, search_query,
+       {_part_sql('year', 4)}, {_part_sql('month', 2)}, {_part_sql('day', 2)}, {_part_sql('hour', 2)}, {_part_sql('minute', 2)}
+FROM event_log
+"""
