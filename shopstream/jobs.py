@@ -21,6 +21,7 @@ from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS, PATH_PARTS
 from shopstream.sources import catalog, landing, sinks
 from shopstream.sources.sinks import overwrite_layer
 from shopstream.sources.tables import read_table, table_path
+from shopstream.streaming import hourly
 
 
 def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,3 +464,16 @@ def sql_report(spark: SparkSession, tables_dir: str, name: str = "conversion_fun
     """Publishes the layers, then runs one named SQL report over them."""
     _published(spark, tables_dir, "sql_report")
     return sql_reports.sql_report(spark, name)
+
+
+# ---- streaming --------------------------------------------------------------
+
+
+def streaming_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """event_log streamed into hourly purchase revenue, updated per micro-batch."""
+    use_utc(spark)
+    work = new_work_dir(spark, "streaming_hourly_revenue")
+    changes = f"{work}/changes"
+    query = hourly.start_hourly_revenue(spark, tables_dir, changes, f"{work}/checkpoint", file_glob="event_log.parquet")
+    query.awaitTermination()
+    return hourly.current_hourly_revenue(spark, changes)

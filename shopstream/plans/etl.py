@@ -200,3 +200,22 @@ def _etl_run_sql() -> str:
 
 # Reference SQL (DuckDB): rows per table after one run over the input tables.
 ETL_RUN_SQL = _etl_run_sql()
+
+
+def reprocess_all(spark: SparkSession, lake: Lake, files: DataFrame, lines: DataFrame) -> Lake:
+    """Forgets ingest progress and replays every listed file into a fresh lake.
+
+    The fresh lake has its own bronze location and no bookmarks, so every file
+    still in the landing zone is new to it; the old bronze is never touched.
+    Returns the fresh lake.
+    """
+    fresh = Lake(os.path.join(lake.root, f"replay-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"))
+    ingest_new_files(spark, fresh, files, lines, initial_bookmarks=None)
+    return fresh
+
+
+def rows_per_file(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rows per source file in a lake's bronze increments."""
+    if not path_exists(spark, lake.bronze):
+        return spark.createDataFrame([], "source_file string, row_count bigint")
+    return spark.read.parquet(lake.bronze).groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
