@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.config import new_work_dir, use_utc
-from shopstream.operators import gold, quality, reports, silver as silver_ops
+from shopstream.operators import features, gold, quality, reports, silver as silver_ops
 from shopstream.functions.paths import partition_path, path_parts
 from shopstream.plans import etl, incremental, sql_reports
 from shopstream.plans.lake import GOLD_TABLES, Lake
@@ -477,3 +477,24 @@ def streaming_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = hourly.start_hourly_revenue(spark, tables_dir, changes, f"{work}/checkpoint", file_glob="event_log.parquet")
     query.awaitTermination()
     return hourly.current_hourly_revenue(spark, changes)
+
+
+# ---- features and models ----------------------------------------------------
+
+
+def user_features(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-31") -> DataFrame:
+    return features.user_features(silver_of(spark, tables_dir), as_of)
+
+
+def churn_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Churn probability for every labelled user from a model trained on 4/5 of them."""
+    _, silver = _materialized_silver(spark, tables_dir, "churn_model")
+    scores, _ = features.churn_model(features.user_features(silver, "2025-03-31"), read_table(spark, tables_dir, "churn_labels"), seed)
+    return scores
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten catalog products per user, trained on events before 2025-03-26."""
+    _, silver = _materialized_silver(spark, tables_dir, "product_recommendations")
+    recs, _ = features.tuned_recommendations(silver, read_table(spark, tables_dir, "product_catalog"))
+    return recs

@@ -449,6 +449,8 @@ CATEGORY_DAILY_SQL = with_silver(
     _CATEGORY_DAILY + "SELECT * FROM daily ORDER BY event_date NULLS LAST, event_count DESC, category"
 )
 
+EXPORT_REPORT_CSV_SQL = CATEGORY_DAILY_SQL + "\nLIMIT 1000"
+
 CATEGORY_DAILY_RANK_SQL = with_silver(_CATEGORY_DAILY + """
 SELECT event_date, category, event_count,
        CAST(rank() OVER (PARTITION BY event_date ORDER BY event_count DESC) AS INTEGER) AS daily_rank

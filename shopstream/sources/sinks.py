@@ -53,7 +53,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
 
 def export_csv(df: DataFrame, path: str, limit: int | None = 1000) -> None:
     """CSV with a header; NULL is an empty field, and quoted text keeps commas,
-    quotes and line breaks. ``limit`` keeps the first rows of an ordered report."""
+    quotes, line breaks and surrounding spaces. ``limit`` keeps the first rows
+    of an ordered report; the limited rows are written by one task."""
     out = df.limit(limit) if limit is not None else df
     (
         out.coalesce(1).write.mode("overwrite")
@@ -61,6 +62,8 @@ def export_csv(df: DataFrame, path: str, limit: int | None = 1000) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -74,6 +77,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("escape", '"')
         .option("nullValue", "")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
