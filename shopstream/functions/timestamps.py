@@ -5,7 +5,9 @@ fraction of 1-6 digits, then ``Z``, ``+HH:MM``/``-HH:MM`` or nothing (UTC). Any
 other text, an impossible calendar date or time, or NULL gives NULL. The text
 is first checked against that shape, then rewritten to one canonical form with
 an explicit offset and parsed strictly, so the result never depends on the
-session time zone and malformed text never raises under ANSI mode.
+session time zone and malformed text never raises under ANSI mode. A string
+longer than the accepted shape never passes the check, so the fixed substring
+lengths below cannot cut a valid value.
 """
 
 from __future__ import annotations
@@ -16,19 +18,25 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, time, optional fraction, optional offset.
 TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
 def parse_event_time(text: Column) -> Column:
-    """TIMESTAMP instant of an event-time string, NULL when invalid."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
-
-    fraction = F.rpad(F.substring(part(3), 2, 6), 6, "0")
-    offset = F.when(part(4).isin("", "Z"), F.lit("+00:00")).otherwise(part(4))
-    canonical = F.concat(part(1), F.lit("T"), part(2), F.lit("."), fraction, offset)
+    """TIMESTAMP instant of an event-time string, NULL when invalid.
+
+    One regular expression checks the shape; the rest is substring work. The
+    ``T`` or space becomes ``T`` and a missing offset becomes ``Z``, then the
+    strict pattern parses 1-6 fraction digits and rejects impossible dates.
+    """
+    has_offset = (F.substring(text, -1, 1) == "Z") | (
+        F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    )
+    canonical = F.concat(
+        F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 64),
+        F.when(has_offset, F.lit("")).otherwise(F.lit("Z")),
+    )
     return F.when(text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
 
 
