@@ -214,13 +214,11 @@ def read_landing_partitions(
 
 
 def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes valid events to bronze and rejected lines to the quarantine table;
-    returns the quarantine read back."""
+    """Writes valid events and rejected lines (with reasons) in one pass;
+    returns the quarantine table read back."""
     lake = Lake(new_work_dir(spark, "quarantine_events"))
-    valid, rejected = landing.split_valid_rejected(read_table(spark, tables_dir, "landing_lines"))
-    overwrite_layer(valid, lake.bronze)
-    overwrite_layer(rejected, lake.quarantine)
-    return spark.read.parquet(lake.quarantine)
+    _, quarantine = landing.write_judged_lines(read_table(spark, tables_dir, "landing_lines"), lake.quarantine)
+    return landing.read_quarantine(spark, quarantine)
 
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,12 +127,38 @@ def rejection_reasons(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reasons", reasons)
 
 
-def split_valid_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid events with source_file, rejected lines with their reasons)."""
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, with ``status`` 'valid' or 'rejected'.
+
+    Valid lines carry the nine typed fields; rejected lines carry their text
+    and reasons. Splitting by a column instead of two filters keeps the parse
+    and the rules to one evaluation per line: a filter on the reasons would be
+    pushed below the projection and re-evaluate the parse for every reference.
+    """
     judged = rejection_reasons(lines)
-    valid = judged.filter(F.size("reasons") == 0).select(*[F.col(f"ev.{c}").alias(c) for c in EVENT_FIELDS], "source_file")
-    rejected = judged.filter(F.size("reasons") > 0).select("source_file", "line_no", "value", "reasons")
-    return valid, rejected
+    valid = F.size("reasons") == 0
+    return judged.select(
+        *[F.when(valid, F.col(f"ev.{c}")).alias(c) for c in EVENT_FIELDS],
+        "source_file", "line_no",
+        F.when(~valid, F.col("value")).alias("value"),
+        F.when(~valid, F.col("reasons")).alias("reasons"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    )
+
+
+def write_judged_lines(lines: DataFrame, path: str) -> tuple[str, str]:
+    """Writes valid events and rejected lines in one pass, partitioned by
+    status; returns the (valid events, quarantine) table locations."""
+    judged_lines(lines).write.mode("overwrite").partitionBy("status").parquet(path)
+    return f"{path}/status=valid", f"{path}/status=rejected"
+
+
+def read_valid_events(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*EVENT_FIELDS, "source_file")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("source_file", "line_no", "value", "reasons")
 
 
 def landing_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
