@@ -28,7 +28,7 @@ from shopstream.operators.silver import build_silver
 from shopstream.functions.timestamps import parse_event_time, utc_date
 from shopstream.plans.lake import BRONZE_COLUMNS, GOLD_TABLES, Lake
 from shopstream.schema import BOOKMARK_SCHEMA
-from shopstream.sources.landing import lines_of, new_landing_files, parsed_events
+from shopstream.sources.landing import INGEST_NEW_FILES_SQL, lines_of, new_landing_files, parsed_events
 from shopstream.sources.sinks import overwrite_layer, overwrite_partitions
 from shopstream.sources.tables import path_exists
 
@@ -186,7 +186,6 @@ def run_etl(
 
 def _etl_run_sql() -> str:
     from shopstream.sources.catalog import _gold_counts_sql, _with_bronze_silver
-    from shopstream.sources.landing import INGEST_NEW_FILES_SQL
 
     appended = INGEST_NEW_FILES_SQL.strip()
     bronze = (
@@ -219,3 +218,6 @@ def rows_per_file(spark: SparkSession, lake: Lake) -> DataFrame:
     if not path_exists(spark, lake.bronze):
         return spark.createDataFrame([], "source_file string, row_count bigint")
     return spark.read.parquet(lake.bronze).groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+
+# Reference SQL (DuckDB): rows per new file after a failed and restarted ingest.
+RESUMED_FILE_ROWS_SQL = f"SELECT source_file, COUNT(*) AS row_count FROM ({INGEST_NEW_FILES_SQL.strip()}) GROUP BY source_file"

@@ -136,3 +136,21 @@ SELECT "timestamp", user_id, session_id, event_type, product_id, quantity, price
        {_part_sql('year', 4)}, {_part_sql('month', 2)}, {_part_sql('day', 2)}, {_part_sql('hour', 2)}, {_part_sql('minute', 2)}
 FROM event_log
 """
+
+
+# Reference SQL (DuckDB): rows per written partition of both layers.
+def _partition_counts_sql() -> str:
+    from shopstream.operators.silver import with_silver
+
+    parts = " || '/' || ".join(
+        f"'{n}=' || NULLIF(regexp_extract(source_file, '(?:^|/){n}=(\\d{{{w}}})(?:/|$)', 1), '')"
+        for n, w in [("year", 4), ("month", 2), ("day", 2), ("hour", 2), ("minute", 2)]
+    )
+    return with_silver(f"""
+SELECT 'bronze' AS layer, {parts} AS partition, COUNT(*) AS row_count FROM event_log GROUP BY 2
+UNION ALL
+SELECT 'silver', 'event_date=' || CAST(event_date AS VARCHAR), COUNT(*) FROM silver GROUP BY 2
+""")
+
+
+PARTITION_COUNTS_SQL = _partition_counts_sql()
