@@ -221,3 +221,17 @@ def rows_per_file(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # Reference SQL (DuckDB): rows per new file after a failed and restarted ingest.
 RESUMED_FILE_ROWS_SQL = f"SELECT source_file, COUNT(*) AS row_count FROM ({INGEST_NEW_FILES_SQL.strip()}) GROUP BY source_file"
+
+
+def adopt_base_bronze(spark: SparkSession, lake: Lake) -> Lake:
+    """Rewrites the base bronze into the lake's own ``run_id``/``event_date``
+    layout, once, and returns the lake without a base.
+
+    A day-level refresh prunes the lake's bronze on ``event_date`` but must scan
+    an unpartitioned base in full, so long-running deployments adopt the base
+    first. The rewrite is idempotent: each run's partitions are replaced.
+    """
+    if not lake.base_bronze:
+        return lake
+    append_bronze(spark.read.parquet(lake.base_bronze).select(*BRONZE_COLUMNS), lake)
+    return Lake(lake.root)
