@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.json_lines import is_blank_line, parse_event_line, strip_line_end
 from shopstream.functions.paths import path_parts, write_minute
 from shopstream.functions.timestamps import event_time_sql, parse_event_time
-from shopstream.schema import EVENT_FIELDS, EVENT_TYPES
+from shopstream.schema import EVENT_FIELDS, EVENT_TYPES, PATH_PARTS
 
 
 def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -341,3 +341,29 @@ SELECT 'event_type', event_type, COUNT(*), MIN(source_file) FROM objects
 WHERE event_type IS NOT NULL AND event_type NOT IN ('page_view', 'add_to_cart', 'remove_from_cart', 'purchase', 'search')
 GROUP BY event_type
 """
+
+
+def read_landing_folder(
+    spark: SparkSession, root: str, since: str | dt.datetime | None = None, until: str | dt.datetime | None = None
+) -> DataFrame:
+    """Lines of the landing files under ``root`` written in [since, until).
+
+    The folder is read with partition discovery, the five path parts typed as
+    strings, and the window becomes a filter on those parts, so Spark lists and
+    opens only the minute folders inside it. Returns ``source_file``,
+    ``value`` and the five parts.
+    """
+    schema = "value string, " + ", ".join(f"{p} string" for p in PATH_PARTS)
+    raw = spark.read.schema(schema).option("basePath", root).text(root)
+    parts = [F.col(p) for p in PATH_PARTS]
+    minute = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2], F.lit(" "), parts[3], F.lit(":"), parts[4])
+    if since is not None:
+        raw = raw.filter(minute >= _minute_text(since))
+    if until is not None:
+        raw = raw.filter(minute < _minute_text(until))
+    return raw.select(F.col("_metadata.file_path").alias("source_file"), "value", *PATH_PARTS)
+
+
+def _minute_text(value: str | dt.datetime) -> str:
+    """``yyyy-MM-dd HH:mm``, which orders like the zero-padded path parts."""
+    return value.strftime("%Y-%m-%d %H:%M") if isinstance(value, dt.datetime) else value[:16]

@@ -41,3 +41,18 @@ def test_register_twice_same_listing(spark, tiny_dir):
     second = sorted(map(tuple, jobs.register_layers(spark, tiny_dir).collect()))
     assert first == second and len(first) == 7
     assert all(r[2] > 0 for r in first)
+
+
+def test_landing_folder_prunes_minute_folders(spark, tiny_dir):
+    from shopstream.sources.landing import read_landing_folder
+
+    root = tempfile.mkdtemp(prefix="landing-", dir="/tmp") + "/events"
+    events = read_table(spark, tiny_dir, "event_log")
+    sinks.write_landing(events, root)
+    window = read_landing_folder(spark, root, "2025-03-05 00:00", "2025-03-06 00:00")
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "year" in plan.split("PartitionFilters")[1][:400]
+    expected = events.filter("source_file LIKE '%/year=2025/month=03/day=05/%'").count()
+    assert window.count() == expected
+    files = [r.source_file for r in window.select("source_file").distinct().collect()]
+    assert files and all("/year=2025/month=03/day=05/" in f for f in files)
