@@ -52,3 +52,21 @@ def test_sql_report_is_the_product_funnel(spark, tiny_dir):
     funnel = jobs.product_funnel(spark, tiny_dir)
     assert report.columns == funnel.columns
     assert report.exceptAll(funnel).count() == 0 and funnel.exceptAll(report).count() == 0
+
+
+def test_layer_counts_reports_missing_tables(spark, tiny_dir):
+    import os
+    import tempfile
+
+    from shopstream.operators import quality
+    from shopstream.sources.tables import table_path
+
+    empty = os.path.join(tempfile.mkdtemp(prefix="empty-", dir="/tmp"), "t")
+    spark.createDataFrame([], "x int").write.parquet(empty)
+    tables = [("bronze", "events", table_path(tiny_dir, "event_log")),
+              ("gold", "nowhere", os.path.join(empty, "does-not-exist")),
+              ("gold", "empty", empty)]
+    got = {r.table_name: (r.row_count, r.status) for r in quality.layer_counts(spark, tables).collect()}
+    assert got["nowhere"] == (None, "MISSING")
+    assert got["empty"] == (0, "EMPTY")
+    assert got["events"][1] == "OK" and got["events"][0] > 0
