@@ -160,47 +160,55 @@ def run_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _hourly_from_partials(spark: SparkSession, lake: Lake) -> DataFrame:
+    from shopstream.plans import incremental
+
+    daily = incremental.read_daily(spark, lake, "hourly_revenue")
+    return daily.select("event_date", "event_hour", "total_revenue", "transaction_count")
+
+
 def run_etl(
     spark: SparkSession,
     lake: Lake,
     files: DataFrame,
     lines: DataFrame,
     initial_bookmarks: DataFrame | None = None,
+    refresh: str = "full",
 ) -> DataFrame:
-    """One scheduled run; returns rows per table. With no new file and layers
-    already built, nothing is written and the current counts are returned."""
+    """One scheduled run; returns rows per table.
+
+    ``refresh="full"`` rebuilds silver from all of bronze and every gold table
+    from silver. ``refresh="days"`` rewrites only the silver days the new rows
+    touch and updates gold from per-day partial aggregates, which gives the
+    same tables at a cost that follows the increment rather than the history.
+    With no new file and layers already built, nothing is written and the
+    current counts are returned.
+    """
+    from shopstream.plans import incremental
+
     current = read_bookmarks(spark, lake, initial_bookmarks)
     new = new_landing_files(files, current).select("file_path", "modified_at")
     built = path_exists(spark, lake.silver)
     if new.isEmpty() and built:
         return run_counts(spark, lake)
     run = next_run_id(current)
-    if not new.isEmpty():
-        stage_bronze(spark, lake, lines, new, run)
-    rebuild_silver(spark, lake)
-    rebuild_gold(spark, lake)
+    rows = stage_bronze(spark, lake, lines, new, run) if not new.isEmpty() else None
+    if refresh == "days" and built and rows is not None:
+        days = incremental.touched_days(rows)
+        incremental.refresh_silver_days(spark, lake, days)
+        incremental.build_gold_incrementally(spark, lake, days)
+        overwrite_layer(_hourly_from_partials(spark, lake), lake.gold("hourly_revenue"))
+    else:
+        rebuild_silver(spark, lake)
+        if refresh == "days":
+            incremental.build_gold_incrementally(spark, lake)
+            overwrite_layer(_hourly_from_partials(spark, lake), lake.gold("hourly_revenue"))
+        else:
+            rebuild_gold(spark, lake)
     commit_bookmarks(spark, lake, current, new, run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return run_counts(spark, lake)
 
 
-
-def _etl_run_sql() -> str:
-    from shopstream.sources.catalog import _gold_counts_sql, _with_bronze_silver
-
-    appended = INGEST_NEW_FILES_SQL.strip()
-    bronze = (
-        "SELECT \"timestamp\", user_id, session_id, event_type, product_id, quantity, price, category, search_query "
-        "FROM event_log UNION ALL SELECT \"timestamp\", user_id, session_id, event_type, product_id, quantity, price, "
-        f"category, search_query FROM ({appended})"
-    )
-    body = f"SELECT * FROM ({_gold_counts_sql()}) UNION ALL SELECT 'bronze', 'events', COUNT(*) FROM bronze"
-    return _with_bronze_silver(bronze, body)
-
-
-# Reference SQL (DuckDB): rows per table after one run over the input tables.
-ETL_RUN_SQL = _etl_run_sql()
-
-
 def reprocess_all(spark: SparkSession, lake: Lake, files: DataFrame, lines: DataFrame) -> Lake:
     """Forgets ingest progress and replays every listed file into a fresh lake.
 

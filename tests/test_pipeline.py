@@ -99,3 +99,19 @@ def test_reprocess_keeps_old_bronze(spark, tiny_dir, lake):
     assert _files(lake.bronze) == old
     counts = etl.rows_per_file(spark, fresh)
     assert counts.agg(F.sum("row_count")).first()[0] == parsed_events(lines_of(lines, files)).count()
+
+
+def test_day_refresh_run_equals_full_run(spark, tiny_dir):
+    files, bookmarks, lines = _inputs(spark, tiny_dir)
+    base = table_path(tiny_dir, "event_log")
+    full = Lake(tempfile.mkdtemp(prefix="lake-", dir="/tmp"), base_bronze=base)
+    days = Lake(tempfile.mkdtemp(prefix="lake-", dir="/tmp"), base_bronze=base)
+    etl.rebuild_silver(spark, days)
+    incremental.build_gold_incrementally(spark, days)
+    counts_days = sorted(map(tuple, etl.run_etl(spark, days, files, lines, bookmarks, refresh="days").collect()))
+    counts_full = sorted(map(tuple, etl.run_etl(spark, full, files, lines, bookmarks).collect()))
+    assert counts_days == counts_full
+    for name in ("top_products", "user_activity", "category_performance", "conversion_funnel", "hourly_revenue"):
+        a = full.read_gold(spark, name)
+        b = days.read_gold(spark, name).select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
