@@ -269,7 +269,8 @@ WHERE source_file NOT IN (SELECT file_path FROM landing_files) GROUP BY source_f
 """
 
 CHANGED_LANDING_FILES_SQL = """
-SELECT b.file_path, b.modified_at AS bookmarked_at, f.modified_at AS current_at, b.run_id
+SELECT b.file_path, b.modified_at AT TIME ZONE 'UTC' AS bookmarked_at, f.modified_at AT TIME ZONE 'UTC' AS current_at,
+       b.run_id
 FROM file_bookmarks b JOIN landing_files f USING (file_path) WHERE b.modified_at <> f.modified_at
 """
 
