@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.money import money_sum
+from shopstream.operators.filters import filter_event_type, filter_present
 from shopstream.operators.silver import with_silver
 
 PAGE_VIEW, ADD_TO_CART, PURCHASE = "page_view", "add_to_cart", "purchase"
@@ -24,7 +25,7 @@ def count_type(event_type: str):
 def hourly_revenue(silver: DataFrame) -> DataFrame:
     """Purchase revenue and transactions per UTC date and hour."""
     return (
-        silver.filter(F.col("event_type") == PURCHASE)
+        filter_event_type(silver, PURCHASE)
         .groupBy("event_date", "event_hour")
         .agg(money_sum(F.col("amount")).alias("total_revenue"), F.count("event_id").alias("transaction_count"))
     )
@@ -37,7 +38,7 @@ def sort_hourly(hourly: DataFrame) -> DataFrame:
 def product_leaderboard(silver: DataFrame, k: int = 100) -> DataFrame:
     """The k products with the most events of any type, with purchase revenue."""
     agg = (
-        silver.filter(F.col("product_id").isNotNull())
+        filter_present(silver, "product_id")
         .groupBy("product_id", "product_name", "category")
         .agg(F.count("event_id").alias("event_count"), money_sum(F.col("amount")).alias("revenue"))
     )
@@ -61,7 +62,7 @@ def user_profile(silver: DataFrame) -> DataFrame:
 def category_totals(silver: DataFrame) -> DataFrame:
     """All-time events, funnel counts and revenue per category text."""
     agg = (
-        silver.filter(F.col("category").isNotNull())
+        filter_present(silver, "category")
         .groupBy("category")
         .agg(
             F.count("event_id").alias("total_events"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.money import fraction, money_sum, per_unit, percent, ratio2
 from shopstream.functions.timestamps import utc_hour_start
+from shopstream.operators.filters import filter_present, filter_since
 from shopstream.operators.gold import ADD_TO_CART, PAGE_VIEW, PURCHASE, count_type
 from shopstream.operators.silver import with_silver
 
@@ -22,7 +23,7 @@ from shopstream.operators.silver import with_silver
 def funnel_counts(silver: DataFrame) -> DataFrame:
     """views, add_to_carts and purchases per (product_id, category)."""
     return (
-        silver.filter(F.col("product_id").isNotNull())
+        filter_present(silver, "product_id")
         .groupBy("product_id", "category")
         .agg(
             count_type(PAGE_VIEW).alias("views"),
@@ -155,7 +156,7 @@ def catalog_funnel(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 def category_daily(silver: DataFrame) -> DataFrame:
     """Per (event_date, category): all events and the three funnel counts."""
     return (
-        silver.filter(F.col("category").isNotNull())
+        filter_present(silver, "category")
         .groupBy("event_date", "category")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
@@ -179,7 +180,7 @@ def category_daily_rank(daily: DataFrame) -> DataFrame:
 def category_events_since(daily: DataFrame, since: str | dt.date = "2025-03-15") -> DataFrame:
     """Events per category from ``since`` onward, re-aggregated from daily counts."""
     return (
-        daily.filter(F.col("event_date") >= F.lit(since).cast("date"))
+        filter_since(daily, since)
         .groupBy("category")
         .agg(F.sum("event_count").cast("bigint").alias("event_count"))
     )
