@@ -12,7 +12,7 @@ into parts, and each two parts meet in a group of their own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopstream.llm.tables import numbered, settled
 
@@ -32,7 +33,8 @@ _PLACE = np.uint64((1 << 22) - 1)
 class Repeats:
     """What counts as a repeat, and how a shard finds it.
 
-    units: gives the units of a text as an array of unsigned integers.
+    split, join: take the UTF-8 bytes of a text apart into units, and a run of them together again.
+    units: numbers for the units, as an array of unsigned integers.
     length: units in a window. gram: units in an anchor, a power of two.
     find: takes stretches (arrays of units) and their owners, and gives for each
     stretch the window starts that are repeats, as a boolean array.
@@ -41,7 +43,9 @@ class Repeats:
     shard: units that one index holds at most.
     """
 
-    units: Callable[[str], np.ndarray]
+    split: Callable[[bytes], Sequence]
+    join: Callable[[Sequence], bytes]
+    units: Callable[[Sequence], np.ndarray]
     length: int
     gram: int
     find: Callable[[list[np.ndarray], np.ndarray], list[np.ndarray]]
@@ -81,7 +85,7 @@ def _describe(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
     for batch in batches:
         found = []
         for row, owner, text in zip(batch["row"], batch["owner"], batch["text"]):
-            units = repeats.units(text)
+            units = repeats.units(repeats.split(text.encode()))
             if len(units) < repeats.length:
                 continue
             data, size = units.tobytes(), units.itemsize
@@ -91,23 +95,23 @@ def _describe(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
         yield pd.DataFrame(found, columns=["anchor", "content", "row", "owner", "start", "windows"])
 
 
-def _cut_out(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut_out(repeats: Repeats, text: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
-        for text, wanted in zip(batch["text"], batch["wanted"]):
-            units = repeats.units(text)
+        for doc, wanted in zip(batch["doc"], batch["wanted"]):
+            units = repeats.split(doc[text].encode())
             for x in wanted:
-                piece = units[x["start"] : x["start"] + x["windows"] + repeats.length - 1].tobytes()
+                size = x["windows"] + repeats.length - 1
+                piece = repeats.join(units[x["start"] : x["start"] + size])
                 own, parts = x["content"] % x["parts"], x["parts"]
                 for other in range(parts):
                     if other != own or parts == 1:
-                        found.append((x["anchor"], min(own, other) * parts + max(own, other), x["content"], x["owner"], piece))
-        yield pd.DataFrame(found, columns=["anchor", "pair", "content", "owner", "units"])
+                        found.append((x["anchor"], min(own, other) * parts + max(own, other), x["content"], x["owner"], size, piece))
+        yield pd.DataFrame(found, columns=["anchor", "pair", "content", "owner", "size", "piece"])
 
 
 def _shards(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
     """Stretches in runs that fit an index, each with all of its groups."""
-    itemsize = repeats.units("").itemsize
     shard, size, group, group_size, last = [], 0, [], 0, None
     for batch in batches:
         for item in batch.itertuples(index=False):
@@ -118,7 +122,7 @@ def _shards(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[list[
                 shard, size = shard + group, size + group_size
                 group, group_size, last = [], 0, (item.anchor, item.pair)
             group.append(item)
-            group_size += len(item.units) // itemsize
+            group_size += item.size
     if size + group_size > repeats.shard:
         yield shard
         shard = []
@@ -126,12 +130,11 @@ def _shards(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[list[
 
 
 def _search(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    kind = repeats.units("").dtype
     for shard in _shards(repeats, batches):
         shard = list({(x.anchor, x.content): x for x in shard}.values())  # parts of one anchor meet others more than once
         found = []
         if len(shard) > 1:
-            marks = repeats.find([np.frombuffer(x.units, kind) for x in shard], np.array([x.owner for x in shard]))
+            marks = repeats.find([repeats.units(repeats.split(x.piece)) for x in shard], np.array([x.owner for x in shard]))
             for x, marked in zip(shard, marks):
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], marked, [0])))).tolist()
                 found += [(x.anchor, x.content, a, b) for a, b in zip(edges[::2], edges[1::2])]
@@ -145,13 +148,14 @@ def repeated_spans(docs: DataFrame, repeats: Repeats, text: str = "text", owner:
     overlapping, or null. A null text has none. A null owner counts as the largest.
     """
     rows = numbered(docs)
-    texts = rows.select("row", F.col("doc").getField(text).alias("text")).filter(F.length("text") >= repeats.length // 4)
-    owners = rows.select("row", F.coalesce(F.col("doc").getField(owner), F.lit((1 << 63) - 1)).cast("long").alias("owner"), F.col("doc").getField(text).alias("text"))
-    found = settled(
-        owners.filter("text is not null").mapInPandas(
-            lambda batches: _describe(repeats, batches), "anchor long, content long, row long, owner long, start int, windows int"
-        )
+    owned = F.coalesce(F.col("doc").getField(owner).cast("long"), F.lit((1 << 63) - 1)).alias("owner")
+    found = (
+        rows.select("row", owned, F.col("doc").getField(text).alias("text"))
+        .filter("text is not null")
+        .mapInPandas(lambda batches: _describe(repeats, batches), "anchor long, content long, row long, owner long, start int, windows int")
     )
+    # Most anchors occur once and go here; the rest is small.
+    found = settled(found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).filter("n > 1").drop("n"))
     folded = found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("owner", "row", "start", "windows")).alias("first")
     )
@@ -163,8 +167,9 @@ def repeated_spans(docs: DataFrame, repeats: Repeats, text: str = "text", owner:
         .groupBy(F.col("first.row").alias("row"))
         .agg(F.collect_list(F.struct("anchor", "content", "first.owner", "first.start", "first.windows", "parts")).alias("wanted"))
     )
-    pieces = texts.join(wanted, "row").select("text", "wanted").mapInPandas(
-        lambda batches: _cut_out(repeats, batches), "anchor long, pair long, content long, owner long, units binary"
+    # Takes all of doc, as the last join does, so that both can read one exchange of the texts.
+    pieces = rows.join(wanted, "row").select("doc", "wanted").mapInPandas(
+        lambda batches: _cut_out(repeats, text, batches), "anchor long, pair long, content long, owner long, size int, piece binary"
     )
     shared = (
         pieces.repartition("anchor", "pair")

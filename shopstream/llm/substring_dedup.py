@@ -37,9 +37,8 @@ class WordHashes(dict):
 _hashes = WordHashes()
 
 
-def word_units(text: str) -> np.ndarray:
-    """A 64-bit hash for each word; words are parted by ASCII white space alone."""
-    words = text.encode().split()
+def word_units(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash for each word."""
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
@@ -115,7 +114,7 @@ def earlier_passages(texts: list[np.ndarray], owners: np.ndarray) -> list[np.nda
     return [first < owner for first, owner in zip(index.first_owners(), owners)]
 
 
-PASSAGES = Repeats(word_units, PASSAGE_WORDS, 8, earlier_passages, earlier_only=True, shard=1 << 20)
+PASSAGES = Repeats(bytes.split, b" ".join, word_units, PASSAGE_WORDS, 8, earlier_passages, earlier_only=True, shard=1 << 20)
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))

@@ -66,11 +66,11 @@ def repeated_strings(texts: list[np.ndarray], owners: np.ndarray) -> list[np.nda
     return [lengths[: len(lengths) - MATCH_BYTES + 1] >= MATCH_BYTES for lengths in RunLengthIndex(texts).matches()]
 
 
-def byte_units(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode(), np.uint8)
+def byte_units(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8)
 
 
-STRINGS = Repeats(byte_units, MATCH_BYTES, 64, repeated_strings, earlier_only=False, shard=2_000_000)
+STRINGS = Repeats(bytes, bytes, byte_units, MATCH_BYTES, 64, repeated_strings, earlier_only=False, shard=2_000_000)
 
 
 @F.pandas_udf(T.StructType([T.StructField("kept", T.BinaryType()), *(T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))]))
