@@ -56,7 +56,7 @@ class PageReader(HTMLParser):
         self.at = _Element("", False, None)
         self.blocks: list[tuple[str, _Element]] = []
         self.text: list[str] = []
-        self.feed(html)
+        self.feed(html + "-->" if html.rfind("<!--") > html.rfind("-->") else html)
         self.close()
         while self.at.parent:
             self._leave()

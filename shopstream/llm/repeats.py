@@ -20,7 +20,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shopstream.llm.tables import numbered, settled
 
@@ -154,8 +153,10 @@ def repeated_spans(docs: DataFrame, repeats: Repeats, text: str = "text", owner:
         .filter("text is not null")
         .mapInPandas(lambda batches: _describe(repeats, batches), "anchor long, content long, row long, owner long, start int, windows int")
     )
-    # Most anchors occur once and go here; the rest is small.
-    found = settled(found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).filter("n > 1").drop("n"))
+    # Most anchors occur once and go here. Counts are joined back, not taken in a window: one anchor may have most rows.
+    found = settled(found)
+    repeated = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    found = settled(found.join(repeated, "anchor", "left_semi"))
     folded = found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("owner", "row", "start", "windows")).alias("first")
     )
