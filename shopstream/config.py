@@ -1,14 +1,14 @@
 """Session settings and shared storage locations.
 
 Jobs that write tables put them under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), which every executor can reach. Only when the
-session names none, as in local tests, does :func:`shared_root` create a
-private one.
+(``spark.checkpoint.dir``), which every executor can reach. Only a session on
+the local machine may leave it unset and gets a private one.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="shopstream-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -34,8 +34,11 @@ def _json_type(doc: Column, field: str) -> Column:
 
 def parse_event_line(value: Column) -> Column:
     """Struct of the nine typed fields plus ``is_object`` and ``wrong_type``."""
-    doc = F.try_parse_json(value)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value. What may follow it inside an array can't follow it inside an
+    # object, so a line that is valid in both is one value and nothing else.
+    doc = F.variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$[0]", "variant")
+    alone = F.try_parse_json(F.concat(F.lit('{"line":'), value, F.lit("}"))).isNotNull()
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & alone, F.lit(False))
     fields = {}
     wrong = []
     for name in STRING_FIELDS:

@@ -42,18 +42,20 @@ def parse_event_time(text: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
+    micros = F.unix_micros(ts)
+    whole_days = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    return F.date_from_unix_date(F.call_function("div", whole_days, F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """Hour of day (0-23) of an instant in UTC."""
-    return F.pmod(F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR), F.lit(24)).cast("int")
+    return F.call_function("div", F.pmod(F.unix_micros(ts), F.lit(_MICROS_PER_DAY)), F.lit(_MICROS_PER_HOUR)).cast("int")
 
 
 def utc_hour_start(ts: Column) -> Column:
     """The instant truncated to its UTC hour."""
-    micros = F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR
-    return F.timestamp_micros(micros)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
 def event_time_sql(col: str) -> str:

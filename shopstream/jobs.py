@@ -20,7 +20,7 @@ from shopstream.plans.lake import GOLD_TABLES, Lake
 from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS, PATH_PARTS
 from shopstream.sources import catalog, landing, sinks
 from shopstream.sources.sinks import overwrite_layer
-from shopstream.sources.tables import read_table, table_path
+from shopstream.sources.tables import is_folder, read_table, table_path
 from shopstream.streaming import hourly
 
 
@@ -472,7 +472,9 @@ def streaming_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "streaming_hourly_revenue")
     changes = f"{work}/changes"
-    query = hourly.start_hourly_revenue(spark, tables_dir, changes, f"{work}/checkpoint", file_glob="event_log.parquet")
+    table = table_path(tables_dir, "event_log")
+    source, glob = (table, None) if is_folder(spark, table) else (tables_dir, "event_log.parquet")
+    query = hourly.start_hourly_revenue(spark, source, changes, f"{work}/checkpoint", file_glob=glob)
     query.awaitTermination()
     return hourly.current_hourly_revenue(spark, changes)
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstream.config import shared_root
 from shopstream.operators import gold
 from shopstream.operators.silver import build_silver
 from shopstream.functions.timestamps import parse_event_time, utc_date
@@ -79,20 +80,32 @@ def stage_bronze(spark: SparkSession, lake: Lake, lines: DataFrame, files: DataF
     """Writes the parsed lines of ``files`` as bronze partition ``run_id`` and
     returns those rows read back. Rewriting a run replaces its partition."""
     rows = parsed_events(lines_of(lines, files)).withColumn("run_id", F.lit(run_id).cast("bigint"))
-    append_bronze(rows, lake)
-    return spark.read.parquet(lake.bronze).filter(F.col("run_id") == run_id).select(*BRONZE_COLUMNS)
+    replace_run(rows, lake, run_id)
+    return lake.read_increments(spark).filter(F.col("run_id") == run_id).select(*BRONZE_COLUMNS)
+
+
+def replace_run(rows: DataFrame, lake: Lake, run_id: int) -> None:
+    """Writes the bronze rows of one run in place of all that an earlier attempt left."""
+    dated = rows.drop("run_id").withColumn("event_date", utc_date(parse_event_time(F.col("timestamp"))))
+    overwrite_layer(dated, os.path.join(lake.bronze, f"run_id={run_id}"), ["event_date"])
 
 
 def append_bronze(rows: DataFrame, lake: Lake) -> None:
     """Writes bronze rows partitioned by ``run_id`` and ``event_date``.
 
-    The date partition lets a day-level silver refresh prune bronze; the run
-    partition makes a rewrite of the same run replace its earlier attempt.
+    The date partition lets a day-level silver refresh prune bronze. Of runs that
+    are written again, only the days that ``rows`` holds are replaced.
     """
     dated = rows.withColumn("event_date", utc_date(parse_event_time(F.col("timestamp"))))
     overwrite_partitions(dated, lake.bronze, ["run_id", "event_date"])
 
 
+def _fixed(new: DataFrame) -> DataFrame:
+    """The list of new files written once, so a file that arrives meanwhile isn't committed unread."""
+    shared_root(new.sparkSession)
+    return new.checkpoint()
+
+
 @dataclass
 class Ingest:
     run_id: int
@@ -114,7 +127,7 @@ def ingest_new_files(
     With nothing new, nothing is written and ``rows`` is None.
     """
     current = read_bookmarks(spark, lake, initial_bookmarks)
-    new = new_landing_files(files, current).select("file_path", "modified_at")
+    new = _fixed(new_landing_files(files, current).select("file_path", "modified_at"))
     run = run_id if run_id is not None else next_run_id(current)
     if new.isEmpty():
         return Ingest(run, new, None)
@@ -151,7 +164,7 @@ def run_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rows per layer table after a run, counted in one Spark job."""
     parts = [lake.read_bronze(spark).agg(F.lit("bronze").alias("layer"), F.lit("events").alias("table_name"),
                                          F.count(F.lit(1)).alias("row_count"))]
-    parts.append(spark.read.parquet(lake.silver).agg(F.lit("silver").alias("layer"),
+    parts.append(lake.read_silver(spark).agg(F.lit("silver").alias("layer"),
                                                      F.lit("events_cleaned").alias("table_name"),
                                                      F.count(F.lit(1)).alias("row_count")))
     for name in GOLD_TABLES:
@@ -187,7 +200,7 @@ def run_etl(
     from shopstream.plans import incremental
 
     current = read_bookmarks(spark, lake, initial_bookmarks)
-    new = new_landing_files(files, current).select("file_path", "modified_at")
+    new = _fixed(new_landing_files(files, current).select("file_path", "modified_at"))
     built = path_exists(spark, lake.silver)
     if new.isEmpty() and built:
         return run_counts(spark, lake)
@@ -225,7 +238,7 @@ def rows_per_file(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rows per source file in a lake's bronze increments."""
     if not path_exists(spark, lake.bronze):
         return spark.createDataFrame([], "source_file string, row_count bigint")
-    return spark.read.parquet(lake.bronze).groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+    return lake.read_increments(spark).groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
 
 # Reference SQL (DuckDB): rows per new file after a failed and restarted ingest.
 RESUMED_FILE_ROWS_SQL = f"SELECT source_file, COUNT(*) AS row_count FROM ({INGEST_NEW_FILES_SQL.strip()}) GROUP BY source_file"

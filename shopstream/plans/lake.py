@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions.timestamps import parse_event_time, utc_date
 from shopstream.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
@@ -55,13 +56,18 @@ class Lake:
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "checkpoints", name)
 
+    def read_increments(self, spark: SparkSession) -> DataFrame:
+        """Appended bronze rows with their ``event_date``; none where no run has written an event."""
+        schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+        return spark.read.schema(schema).parquet(self.bronze)
+
     def read_bronze(self, spark: SparkSession) -> DataFrame:
         """All bronze rows: the base table plus every appended increment."""
         parts = []
         if self.base_bronze:
             parts.append(spark.read.parquet(self.base_bronze).select(*BRONZE_COLUMNS))
         if path_exists(spark, self.bronze):
-            parts.append(spark.read.parquet(self.bronze).select(*BRONZE_COLUMNS))
+            parts.append(self.read_increments(spark).select(*BRONZE_COLUMNS))
         if not parts:
             return spark.createDataFrame([], BRONZE_SCHEMA)
         return reduce(DataFrame.unionByName, parts)
@@ -77,7 +83,7 @@ class Lake:
             base = spark.read.parquet(self.base_bronze).select(*BRONZE_COLUMNS)
             parts.append(base.filter(days.contains(utc_date(parse_event_time(F.col("timestamp"))))))
         if path_exists(spark, self.bronze):
-            inc = spark.read.parquet(self.bronze)
+            inc = self.read_increments(spark)
             parts.append(inc.filter(days.contains(F.col("event_date"))).select(*BRONZE_COLUMNS))
         if not parts:
             return spark.createDataFrame([], BRONZE_SCHEMA)

@@ -13,11 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions.json_lines import is_blank_line, parse_event_line, strip_line_end
 from shopstream.functions.paths import path_parts, write_minute
 from shopstream.functions.timestamps import event_time_sql, parse_event_time
-from shopstream.schema import EVENT_FIELDS, EVENT_TYPES, PATH_PARTS
+from shopstream.schema import EVENT_FIELDS, EVENT_SCHEMA, EVENT_TYPES, PATH_PARTS
+from shopstream.sources.tables import path_exists
 
 
 def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -154,11 +156,15 @@ def write_judged_lines(lines: DataFrame, path: str) -> tuple[str, str]:
 
 
 def read_valid_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EVENT_FIELDS, "source_file")
+    """The valid events at ``path``; none if every line was rejected."""
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("source_file", T.StringType())])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("source_file", "line_no", "value", "reasons")
+    """The rejected lines at ``path``; none if every line was valid."""
+    schema = "source_file string, line_no int, value string, reasons array<string>"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def landing_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:

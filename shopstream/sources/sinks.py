@@ -69,13 +69,18 @@ def export_csv(df: DataFrame, path: str, limit: int | None = 1000) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads back what :func:`export_csv` wrote, with the given column types."""
+    """Reads back what :func:`export_csv` wrote, with the given column types.
+
+    An unquoted empty field is NULL, a quoted one blank text; the marker only has
+    to differ from any text, so that blank text isn't taken for NULL.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -16,6 +16,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the path is a folder, as of a table in several files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists on the path's file system."""
     jvm = spark.sparkContext._jvm

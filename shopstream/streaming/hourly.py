@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.functions.timestamps import parse_event_time
 from shopstream.schema import BRONZE_SCHEMA, MONEY_TYPE
 from shopstream.sources.sinks import overwrite_partitions
+from shopstream.sources.tables import path_exists
 
 
 def hourly_revenue_updates(bronze_stream: DataFrame) -> DataFrame:
@@ -37,7 +38,10 @@ def start_hourly_revenue(
     spark: SparkSession, bronze_dir: str, changes_path: str, checkpoint: str, file_glob: str | None = None,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Streams Parquet bronze files under ``bronze_dir`` into the change table."""
+    """Streams the Parquet files of ``bronze_dir`` into the change table.
+
+    ``file_glob`` picks files of a folder that also holds others.
+    """
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -55,7 +59,9 @@ def start_hourly_revenue(
 
 def current_hourly_revenue(spark: SparkSession, changes_path: str) -> DataFrame:
     """The newest value of every hour in the change table."""
-    changes = spark.read.parquet(changes_path)
+    schema = f"window_start timestamp, window_end timestamp, revenue {MONEY_TYPE.simpleString()}, purchases bigint, batch_id bigint"
+    exists = path_exists(spark, changes_path)  # without a purchase nothing was written
+    changes = spark.read.schema(schema).parquet(changes_path) if exists else spark.createDataFrame([], schema)
     latest = F.max_by(F.struct("window_end", "revenue", "purchases"), "batch_id")
     return changes.groupBy("window_start").agg(latest.alias("v")).select(
         "window_start", F.col("v.window_end").alias("window_end"), F.col("v.revenue").alias("revenue"),
