@@ -19,7 +19,7 @@ SYNCMER_WORDS, SKETCH = 5, 64
 
 
 def sketch(text: Column) -> Column:
-    """The SKETCH smallest distinct 32-bit hashes of the text's closed syncmers, in order.
+    """The SKETCH smallest distinct 31-bit hashes of the text's closed syncmers, in order.
 
     A text of fewer than five words has one hash, of all its words; one without a word,
     or null, has none.
@@ -34,7 +34,7 @@ def sketch(text: Column) -> Column:
 
     # The one-element array lets the hashes be computed once and used by name.
     found = F.flatten(F.transform(F.array(hashes), syncmers))
-    return F.slice(F.array_sort(F.array_distinct(F.transform(found, lambda run: F.xxhash64(run).bitwiseAND(0xFFFFFFFF)))), 1, SKETCH)
+    return F.slice(F.array_sort(F.array_distinct(F.transform(found, lambda run: F.xxhash64(run).bitwiseAND(0x7FFFFFFF).cast("int")))), 1, SKETCH)
 
 
 def fingerprint(sketch: Column) -> Column:
