@@ -63,8 +63,11 @@ class LinearBpe:
         """Whether the merges leave the two tokens as they are when their bytes meet.
 
         Goes back through the merges that made them, latest first, and looks at
-        each pair that met at the border: it must not merge before its parts do.
+        each pair that met at the border: it must not merge before its parts do. With
+        nothing on the left, tells whether the merges ever make the right one.
         """
+        if not left or len(self.halves(right)) > 2:
+            return len(self.halves(right)) <= 2
         left_until = right_until = len(self.ranks)
         while True:
             joint = self.ranks.get(left + right, len(self.ranks))
@@ -82,11 +85,18 @@ class LinearBpe:
         """The ids of one split piece as little-endian unsigned 32-bit integers."""
         if piece in self.codes:
             return self.codes[piece]
-        text, longest = piece.decode("latin-1"), self.automaton.iter_long
+        text, longest, apart = piece.decode("latin-1"), self.automaton.iter_long, self.apart
         path, at, dead = [], 0, set()
-        token = next(longest(text))[1]
+        # The longest tokens in a row are right up to the first two that don't go together.
+        for _, token in longest(text):
+            if not apart(path[-1] if path else b"", token):
+                break
+            path.append(token)
+            at += len(token)
+        else:
+            return b"".join(map(self.codes.__getitem__, path))
         while True:
-            while token and (at + len(token) in dead or len(self.halves(token)) > 2 or path and not self.apart(path[-1], token)):
+            while token and (at + len(token) in dead or not apart(path[-1] if path else b"", token)):
                 token = self.shorter(token)
             if token:
                 path.append(token)
