@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.config import new_work_dir, use_utc
-from shopstream.operators import features, gold, quality, reports, silver as silver_ops
+from shopstream.operators import behaviour, features, gold, quality, reports, silver as silver_ops
 from shopstream.functions.paths import partition_path, path_parts
-from shopstream.plans import etl, incremental, sql_reports
+from shopstream.plans import etl, gold_audit, incremental, sql_reports
 from shopstream.plans.lake import GOLD_TABLES, Lake
 from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS, PATH_PARTS
 from shopstream.sources import catalog, landing, sinks
@@ -191,6 +191,29 @@ def volume_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.volume_drop_alerts(spark, silver_of(spark, tables_dir))
 
 
+# ---- behaviour --------------------------------------------------------------
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.abandoned_carts(silver_of(spark, tables_dir))
+
+
+def search_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.search_revenue(silver_of(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.user_retention(read_table(spark, tables_dir, "event_log"))
+
+
+def bot_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.bot_accounts(silver_of(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.bought_together(read_table(spark, tables_dir, "event_log"))
+
+
 # ---- landing zone -----------------------------------------------------------
 
 
@@ -283,6 +306,17 @@ def reconcile_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reconcile_gold(silver)
 
 
+def audit_published_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold published over ``event_log``, against silver after the new landing files came in."""
+    lake = _pipeline_lake(spark, tables_dir, "audit_published_gold")
+    etl.rebuild_silver(spark, lake)
+    etl.rebuild_gold(spark, lake)
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    etl.ingest_new_files(spark, lake, files, lines, bookmarks)
+    etl.rebuild_silver(spark, lake)
+    return gold_audit.audit_gold(spark, lake)
+
+
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds silver and the five gold tables, then counts every layer table."""
     lake, _ = _materialized_silver(spark, tables_dir, "layer_counts")

@@ -7,9 +7,9 @@ before committing leaves the bookmarks unchanged, so the restart finds the
 same new files, derives the same run id and replaces, rather than adds to, the
 failed attempt's bronze rows.
 
-Bookmarks are a small table with one row per committed file. Each commit
-writes a complete new version under ``version=<run_id>``; readers take the
-newest version, so a half-written commit is never visible.
+Bookmarks are a table of commits. Each run adds its own files as one file under
+``version=<run_id>``, which appears whole or not at all; readers take the newest
+row of each path. Bookmarks that a deployment brings along become version 0.
 """
 
 from __future__ import annotations
@@ -50,30 +50,34 @@ def next_run_id(bookmarks: DataFrame) -> int:
     return run_id_of(start)
 
 
+def _has_progress(spark: SparkSession, lake: Lake) -> bool:
+    return path_exists(spark, os.path.join(lake.bookmarks, "version=0", "_SUCCESS"))
+
+
 def read_bookmarks(spark: SparkSession, lake: Lake, initial: DataFrame | None = None) -> DataFrame:
-    """The newest committed bookmark version, else ``initial``, else empty."""
-    if path_exists(spark, lake.bookmarks):
+    """The newest commit of each file; before the first commit ``initial``, else none."""
+    names = BOOKMARK_SCHEMA.fieldNames()
+    if _has_progress(spark, lake):
         schema = T.StructType(BOOKMARK_SCHEMA.fields + [T.StructField("version", T.LongType())])
-        versions = spark.read.schema(schema).parquet(lake.bookmarks)
-        newest = versions.agg(F.max("version")).first()[0]
-        if newest is not None:
-            return versions.filter(F.col("version") == newest).drop("version")
+        commits = spark.read.schema(schema).parquet(lake.bookmarks)
+        newest = commits.groupBy("file_path").agg(F.max(F.struct("version", *names[1:])).alias("newest"))
+        return newest.select("file_path", *(F.col(f"newest.{n}").alias(n) for n in names[1:]))
     if initial is not None:
-        return initial.select(*[f.name for f in BOOKMARK_SCHEMA.fields])
+        return initial.select(*names)
     return spark.createDataFrame([], BOOKMARK_SCHEMA)
 
 
 def commit_bookmarks(
     spark: SparkSession, lake: Lake, current: DataFrame, files: DataFrame, run_id: int, committed_at: dt.datetime
 ) -> None:
-    """Writes a new bookmark version: ``current`` with ``files`` added or updated."""
+    """Records ``files`` as read by a run. The first commit of a lake keeps ``current`` too."""
+    if not _has_progress(spark, lake):
+        current.write.mode("overwrite").parquet(os.path.join(lake.bookmarks, "version=0"))
     added = files.select(
         "file_path", "modified_at", F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(committed_at).cast("timestamp").alias("committed_at"),
     )
-    kept = current.join(files.select("file_path"), "file_path", "left_anti")
-    version = kept.unionByName(added).coalesce(1)
-    version.write.mode("overwrite").parquet(os.path.join(lake.bookmarks, f"version={run_id}"))
+    added.coalesce(1).write.mode("overwrite").parquet(os.path.join(lake.bookmarks, f"version={run_id}"))
 
 
 def stage_bronze(spark: SparkSession, lake: Lake, lines: DataFrame, files: DataFrame, run_id: int) -> DataFrame:
@@ -100,10 +104,10 @@ def append_bronze(rows: DataFrame, lake: Lake) -> None:
     overwrite_partitions(dated, lake.bronze, ["run_id", "event_date"])
 
 
-def _fixed(new: DataFrame) -> DataFrame:
-    """The list of new files written once, so a file that arrives meanwhile isn't committed unread."""
-    shared_root(new.sparkSession)
-    return new.checkpoint()
+def fixed(rows: DataFrame) -> DataFrame:
+    """The rows written once, so that a file which arrives or changes meanwhile isn't committed unread."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 @dataclass
@@ -127,7 +131,7 @@ def ingest_new_files(
     With nothing new, nothing is written and ``rows`` is None.
     """
     current = read_bookmarks(spark, lake, initial_bookmarks)
-    new = _fixed(new_landing_files(files, current).select("file_path", "modified_at"))
+    new = fixed(new_landing_files(files, current).select("file_path", "modified_at"))
     run = run_id if run_id is not None else next_run_id(current)
     if new.isEmpty():
         return Ingest(run, new, None)
@@ -200,7 +204,7 @@ def run_etl(
     from shopstream.plans import incremental
 
     current = read_bookmarks(spark, lake, initial_bookmarks)
-    new = _fixed(new_landing_files(files, current).select("file_path", "modified_at"))
+    new = fixed(new_landing_files(files, current).select("file_path", "modified_at"))
     built = path_exists(spark, lake.silver)
     if new.isEmpty() and built:
         return run_counts(spark, lake)

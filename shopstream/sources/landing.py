@@ -11,29 +11,50 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from shopstream.functions.json_lines import is_blank_line, parse_event_line, strip_line_end
 from shopstream.functions.paths import path_parts, write_minute
 from shopstream.functions.timestamps import event_time_sql, parse_event_time
 from shopstream.schema import EVENT_FIELDS, EVENT_SCHEMA, EVENT_TYPES, PATH_PARTS
-from shopstream.sources.tables import path_exists
+from shopstream.sources.tables import full_path, path_exists
 
 
-def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every physical line of the files under ``root`` with its file path.
+def path_below(path: Column, root: str) -> Column:
+    """A file's path within the folder ``root``, which has its full form."""
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
-    Gzipped files are decompressed by the text source; each file is read by
-    one task, since gzip cannot be split.
+
+def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """The listing of all files under ``root``, by their path within it. Opens none of them."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return found.select(
+        path_below(F.col("path"), full_path(spark, root)).alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
+def read_landing_lines(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """Every physical line of the given files, numbered from 1 within its file.
+
+    Only these files are opened. Gzipped files are decompressed by the text
+    source; each is read by one task, since gzip cannot be split.
     """
-    raw = spark.read.option("recursiveFileLookup", True).text(root)
-    return raw.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value"),
+    folder = full_path(spark, root)
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text([f"{folder}/{p}" for p in paths])
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    lines = raw.select(
+        path_below(F.url_decode(encoded), folder).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
     )
+    in_file = Window.partitionBy("source_file").orderBy("block", "place")
+    return lines.select("source_file", F.row_number().over(in_file).alias("line_no"), "value")
 
 
 def new_landing_files(files: DataFrame, bookmarks: DataFrame) -> DataFrame:
@@ -372,4 +393,7 @@ def read_landing_folder(
 
 def _minute_text(value: str | dt.datetime) -> str:
     """``yyyy-MM-dd HH:mm``, which orders like the zero-padded path parts."""
-    return value.strftime("%Y-%m-%d %H:%M") if isinstance(value, dt.datetime) else value[:16]
+    moment = value if isinstance(value, dt.datetime) else dt.datetime.strptime(value, "%Y-%m-%d %H:%M")
+    if moment.second or moment.microsecond:
+        raise ValueError(f"landing folders hold whole minutes, so they can't be cut at {value}")
+    return moment.strftime("%Y-%m-%d %H:%M")
