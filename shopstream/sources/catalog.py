@@ -2,7 +2,8 @@
 
 Tables are declared over their stored Parquet locations in three namespaces,
 ``bronze``, ``silver`` and ``gold``, so SQL users can list and query them.
-Registering again replaces the declarations; the data is never touched.
+Registering again replaces the declarations; the data is never touched. A managed
+table of the same name, whose data would go with it, is an error.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ NAMESPACES = ["bronze", "silver", "gold"]
 def register_table(spark: SparkSession, namespace: str, name: str, path: str, partition_by: list[str] | None = None) -> None:
     """Declares ``namespace.name`` over the Parquet data at ``path``."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        if spark.catalog.getTable(f"{namespace}.{name}").tableType == "MANAGED":
+            raise ValueError(f"{namespace}.{name} is a managed table; replacing it would delete its data")
+        spark.sql(f"DROP TABLE {namespace}.{name}")
     schema = spark.read.parquet(path).schema
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from shopstream import jobs
 from shopstream.sources import sinks
+from shopstream.sources.catalog import register_table
 from shopstream.sources.tables import read_table
 
 
@@ -56,3 +58,14 @@ def test_landing_folder_prunes_minute_folders(spark, tiny_dir):
     assert window.count() == expected
     files = [r.source_file for r in window.select("source_file").distinct().collect()]
     assert files and all("/year=2025/month=03/day=05/" in f for f in files)
+
+
+def test_registering_keeps_managed_tables(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(3).write.parquet(path)
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS bronze")
+    spark.range(5).write.saveAsTable("bronze.kept")
+    with pytest.raises(ValueError, match="managed"):
+        register_table(spark, "bronze", "kept", path)
+    assert spark.table("bronze.kept").count() == 5
+    spark.sql("DROP TABLE bronze.kept")
