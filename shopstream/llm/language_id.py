@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 #: Bytes in an n-gram of the lower-cased text.
@@ -73,7 +73,7 @@ class LanguageFilters:
         return cls(languages, table, np.array(wrong))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of the text's n-grams; ``und`` if there is no letter or no n-gram found."""
+        """The language and its share of the text's n-grams; ``und`` if there is no letter."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         found, total = np.zeros(len(self.languages)), 0
@@ -123,8 +123,10 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
 def language_of(text: Column, filters: LanguageFilters) -> Column:
     """A struct (lang_pred, score) for each whole text, by the given filters."""
 
-    @F.pandas_udf(T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([filters.predict(text) for text in texts], columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        found = [filters.predict(text.as_py()) for text in texts]
+        columns = [pa.array([language for language, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     return predicted(text)

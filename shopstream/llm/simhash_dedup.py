@@ -14,7 +14,7 @@ from __future__ import annotations
 from itertools import accumulate, combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +51,9 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(hashes)).view(np.int64)[0])
 
 
-@F.pandas_udf(LongType())
-def _fingerprints(texts: pd.Series) -> pd.Series:
-    return pd.Series(map(fingerprint, texts), dtype="int64")
+@F.arrow_udf(LongType())
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    return pa.array([fingerprint(text.as_py()) for text in texts], pa.int64())
 
 
 def linked_fingerprints(prints: DataFrame) -> DataFrame:

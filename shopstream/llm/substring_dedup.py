@@ -10,7 +10,7 @@ it a passage, whose interval shows the smallest document that has it.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,15 +117,17 @@ def earlier_passages(texts: list[np.ndarray], owners: np.ndarray) -> list[np.nda
 PASSAGES = Repeats(bytes.split, b" ".join, word_units, PASSAGE_WORDS, 8, earlier_passages, earlier_only=True, shard=1 << 20)
 
 
-@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
-def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    rows = []
+@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    kept, n_words, n_removed = [], [], []
     for text, cut in zip(texts, spans):
-        words = (text or "").encode().split()
-        gone = covered(cut, len(words))
-        kept = b" ".join(word for word, cut in zip(words, gone) if not cut) if gone.any() else b" ".join(words)
-        rows.append((kept.decode(), len(words), int(gone.sum())))
-    return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+        words = (text.as_py() or "").encode().split()
+        gone = covered(cut.as_py(), len(words))
+        kept.append(b" ".join(word for word, cut in zip(words, gone) if not cut) if gone.any() else b" ".join(words))
+        n_words.append(len(words))
+        n_removed.append(int(gone.sum()))
+    columns = [pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
+    return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
