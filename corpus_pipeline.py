@@ -21,7 +21,7 @@ from shopstream.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; those without a letter or a known n-gram go."""
+    """Documents in one of the corpus's languages; those without a letter go."""
     filters = learn_languages(docs)
     return docs.filter(language_of(F.col("text"), filters)["lang_pred"] != UNDETERMINED)
 
