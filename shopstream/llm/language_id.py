@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopstream.llm.tables import release_memory
+
 #: Bytes in an n-gram of the lower-cased text.
 GRAM_BYTES = 5
 #: Labelled texts of each language that are learned from, about; drawn evenly from all.
@@ -93,6 +95,7 @@ class LanguageFilters:
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        release_memory()
         for language, texts in batch.groupby("lang")["text"]:
             seen = [np.unique(block) for text in texts for block in grams(text)]
             if seen:
@@ -125,6 +128,7 @@ def language_of(text: Column, filters: LanguageFilters) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
+        release_memory()
         found = [filters.predict(text.as_py()) for text in texts]
         columns = [pa.array([language for language, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])

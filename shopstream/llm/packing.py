@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.bpe import LinearBpe, read_ranks
 from shopstream.llm.pieces import SPLIT_PATTERN, TextEncoder
-from shopstream.llm.tables import settled
+from shopstream.llm.tables import release_memory, settled
 
 SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 16
@@ -126,6 +126,7 @@ def pack_documents(docs: DataFrame, rank_file: str, text: str = "text", doc_id:
             return pa.record_batch([pa.array(column, pa.int64()) for column in columns], names)
 
         for batch in batches:
+            release_memory()
             for identity, whole in zip(batch["id"], batch["text"]):
                 ids = encoder.encode(whole.as_py() or "") + END_OF_DOCUMENT
                 packer.place((identity.as_py(), 0, ids, len(ids) // 4))

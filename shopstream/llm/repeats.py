@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.tables import numbered, settled
+from shopstream.llm.tables import numbered, release_memory, settled
 
 #: Units of text whose anchors are sought at once; bounds the memory for a long text.
 BLOCK = 1 << 20
@@ -82,6 +82,7 @@ def stretches(units: np.ndarray, length: int, gram: int) -> Iterator[tuple[int,
 
 def _describe(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        release_memory()
         found = []
         for row, owner, text in zip(batch["row"], batch["owner"], batch["text"]):
             units = repeats.units(repeats.split(text.encode()))
@@ -96,6 +97,7 @@ def _describe(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[pd.
 
 def _cut_out(repeats: Repeats, text: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        release_memory()
         found = []
         for doc, wanted in zip(batch["doc"], batch["wanted"]):
             units = repeats.split(doc[text].encode())
@@ -137,6 +139,7 @@ def _search(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
             for x, marked in zip(shard, marks):
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], marked, [0])))).tolist()
                 found += [(x.anchor, x.content, a, b) for a, b in zip(edges[::2], edges[1::2])]
+            release_memory()
         yield pd.DataFrame(found, columns=["anchor", "content", "from", "to"])
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from shopstream.llm.components import connected_components
-from shopstream.llm.tables import numbered, settled, unpacked
+from shopstream.llm.tables import numbered, release_memory, settled, unpacked
 
 SHINGLE_WORDS = 3
 #: Bits in which linked fingerprints may differ; the listing one bit away needs it to be two.
@@ -53,6 +53,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 @F.arrow_udf(LongType())
 def _fingerprints(texts: pa.Array) -> pa.Array:
+    release_memory()
     return pa.array([fingerprint(text.as_py()) for text in texts], pa.int64())
 
 

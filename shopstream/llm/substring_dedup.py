@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shopstream.llm.repeats import Repeats, covered, repeated_spans
 from shopstream.llm.suffixes import SuffixOrder
-from shopstream.llm.tables import unpacked
+from shopstream.llm.tables import release_memory, unpacked
 
 #: Words in a passage.
 PASSAGE_WORDS = 50
@@ -119,6 +119,7 @@ PASSAGES = Repeats(bytes.split, b" ".join, word_units, PASSAGE_WORDS, 8, earlier
 
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    release_memory()
     kept, n_words, n_removed = [], [], []
     for text, cut in zip(texts, spans):
         words = (text.as_py() or "").encode().split()

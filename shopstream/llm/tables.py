@@ -1,7 +1,10 @@
-"""What every operator needs: reliable cuts of the lineage, and row identities."""
+"""What every operator needs: reliable cuts of the lineage, row identities, and tidy workers."""
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_memory() -> None:
+    """Gives memory that earlier batches and tasks freed in this Python worker back to the system.
+
+    Workers live on between tasks, and what they keep is missing to the next stages of the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    system = ctypes.CDLL(None)
+    if hasattr(system, "malloc_trim"):
+        system.malloc_trim(0)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Each row as (row: long, doc: struct of all its columns).
 
