@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from shopstream.llm.tables import numbered, release_memory, settled
 
 #: Units of text whose anchors are sought at once; bounds the memory for a long text.
 BLOCK = 1 << 20
+#: Rows that a task gathers before it hands them on.
+ROWS = 1 << 14
+_STRETCH = pa.schema([*((name, pa.int64()) for name in ("anchor", "content", "row", "owner")), ("start", pa.int32()), ("windows", pa.int32())])
 _PLACE = np.uint64((1 << 22) - 1)
 
 
@@ -80,26 +84,38 @@ def stretches(units: np.ndarray, length: int, gram: int) -> Iterator[tuple[int,
         yield from zip(anchors.tolist(), (firsts + at).tolist(), np.diff(firsts, append=windows).tolist())
 
 
-def _describe(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _described(found: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*found) if found else [()] * len(_STRETCH)
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, _STRETCH)], schema=_STRETCH)
+
+
+def _describe(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         release_memory()
         found = []
-        for row, owner, text in zip(batch["row"], batch["owner"], batch["text"]):
-            units = repeats.units(repeats.split(text.encode()))
+        for row, owner, text in zip(batch["row"].to_pylist(), batch["owner"].to_pylist(), batch["text"]):
+            if len(found) >= ROWS:
+                yield _described(found)
+                found = []
+            units = repeats.units(repeats.split(text.as_py().encode()))
             if len(units) < repeats.length:
                 continue
             data, size = units.tobytes(), units.itemsize
             for anchor, start, windows in stretches(units, repeats.length, repeats.gram):
                 content = xxhash.xxh64_intdigest(data[start * size : (start + windows + repeats.length - 1) * size])
                 found.append((anchor, content - (1 << 63), row, owner, start, windows))
-        yield pd.DataFrame(found, columns=["anchor", "content", "row", "owner", "start", "windows"])
+        yield _described(found)
 
 
 def _cut_out(repeats: Repeats, text: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["anchor", "pair", "content", "owner", "size", "piece"]
     for batch in batches:
         release_memory()
         found = []
         for doc, wanted in zip(batch["doc"], batch["wanted"]):
+            if len(found) >= ROWS:
+                yield pd.DataFrame(found, columns=columns)
+                found = []
             units = repeats.split(doc[text].encode())
             for x in wanted:
                 size = x["windows"] + repeats.length - 1
@@ -108,7 +124,7 @@ def _cut_out(repeats: Repeats, text: str, batches: Iterator[pd.DataFrame]) -> It
                 for other in range(parts):
                     if other != own or parts == 1:
                         found.append((x["anchor"], min(own, other) * parts + max(own, other), x["content"], x["owner"], size, piece))
-        yield pd.DataFrame(found, columns=["anchor", "pair", "content", "owner", "size", "piece"])
+        yield pd.DataFrame(found, columns=columns)
 
 
 def _shards(repeats: Repeats, batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
@@ -154,7 +170,7 @@ def repeated_spans(docs: DataFrame, repeats: Repeats, text: str = "text", owner:
     found = (
         rows.select("row", owned, F.col("doc").getField(text).alias("text"))
         .filter("text is not null")
-        .mapInPandas(lambda batches: _describe(repeats, batches), "anchor long, content long, row long, owner long, start int, windows int")
+        .mapInArrow(lambda batches: _describe(repeats, batches), "anchor long, content long, row long, owner long, start int, windows int")
     )
     # Most anchors occur once and go here. Counts are joined back, not taken in a window: one anchor may have most rows.
     found = settled(found)
