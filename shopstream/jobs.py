@@ -20,7 +20,7 @@ from shopstream.plans.lake import GOLD_TABLES, Lake
 from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS, PATH_PARTS
 from shopstream.sources import catalog, landing, sinks
 from shopstream.sources.sinks import overwrite_layer
-from shopstream.sources.tables import is_folder, read_table, table_path
+from shopstream.sources.tables import is_folder, path_exists, read_table, table_path
 from shopstream.streaming import hourly
 
 
@@ -66,8 +66,10 @@ def hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.sort_hourly(_publish(spark, hourly, "hourly_revenue", "hourly_revenue"))
 
 
-def hourly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Materializes the gold hourly table, then reports it in time order."""
+def hourly_revenue_report(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The gold hourly table of ``lake`` in time order; where there is none, it is built from ``event_log``."""
+    if lake and path_exists(spark, lake.gold("hourly_revenue")):
+        return gold.sort_hourly(lake.read_gold(spark, "hourly_revenue"))
     return hourly_revenue(spark, tables_dir)
 
 

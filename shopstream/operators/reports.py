@@ -200,11 +200,16 @@ def category_revenue(silver: DataFrame) -> DataFrame:
 
 
 def daily_activity(silver: DataFrame) -> DataFrame:
-    """Exact distinct users, distinct sessions and events per event_date."""
-    return silver.groupBy("event_date").agg(
+    """Exact distinct users, distinct sessions and events per event_date.
+
+    Events are first counted per session, so the distinct counts expand a row per
+    session instead of one per event.
+    """
+    sessions = silver.groupBy("event_date", "user_id", "session_id").agg(F.count(F.lit(1)).alias("events"))
+    return sessions.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("session_id").alias("unique_sessions"),
-        F.count(F.lit(1)).alias("total_events"),
+        F.sum("events").alias("total_events"),
     )
 
 
@@ -245,18 +250,23 @@ def approx_daily_activity(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
 def daily_kpi_summary(silver: DataFrame) -> DataFrame:
     """One dashboard row per day: users, sessions, events, purchasers, revenue, AOV."""
     is_purchase = F.col("event_type") == PURCHASE
-    agg = (
+    sessions = (
         silver.filter(F.col("event_date").isNotNull())
-        .groupBy("event_date")
+        .groupBy("event_date", "user_id", "session_id")
         .agg(
-            F.count_distinct("user_id").alias("unique_users"),
-            F.count_distinct("session_id").alias("unique_sessions"),
-            F.count(F.lit(1)).alias("total_events"),
-            F.count_distinct(F.when(is_purchase, F.col("user_id"))).alias("purchasers"),
-            F.count_if(is_purchase).alias("purchases"),
-            money_sum(F.when(is_purchase, F.col("amount"))).alias("revenue"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(is_purchase).alias("bought"),
+            money_sum(F.when(is_purchase, F.col("amount"))).alias("paid"),
         )
     )
+    agg = sessions.groupBy("event_date").agg(
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("session_id").alias("unique_sessions"),
+        F.sum("events").alias("total_events"),
+        F.count_distinct(F.when(F.col("bought") > 0, F.col("user_id"))).alias("purchasers"),
+        F.sum("bought").alias("purchases"),
+        money_sum(F.col("paid")).alias("revenue"),
+    )
     return agg.withColumn("avg_order_value", per_unit(F.col("revenue"), F.col("purchases"))).orderBy("event_date")
 
 

@@ -49,6 +49,10 @@ class Lake:
     def bookmarks(self) -> str:
         return os.path.join(self.root, "state", "file_bookmarks")
 
+    @property
+    def streamed_files(self) -> str:
+        return os.path.join(self.root, "state", "streamed_files")
+
     @property
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine", "landing_lines")

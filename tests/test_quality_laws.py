@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from shopstream import jobs
 from shopstream.operators import reports
+from shopstream.plans.lake import Lake
 
 
 def test_reconcile_gold_balances(spark, small_dir):
@@ -35,6 +38,14 @@ def test_approximate_counts_within_five_percent(spark, small_dir):
         assert r.total_events == e.total_events
 
 
+def test_hourly_report_reads_existing_gold(spark, tiny_dir):
+    lake = Lake(tempfile.mkdtemp(prefix="gold-", dir="/tmp"))
+    built = jobs.hourly_revenue_report(spark, tiny_dir, lake)
+    built.limit(3).write.parquet(lake.gold("hourly_revenue"))
+    assert built.count() > 3
+    assert jobs.hourly_revenue_report(spark, tiny_dir, lake).collect() == built.limit(3).collect()
+
+
 def test_preview_rows_are_silver_rows(spark, tiny_dir):
     preview = jobs.preview_rows(spark, tiny_dir)
     silver = jobs.silver_of(spark, tiny_dir).select(*preview.columns)
@@ -56,7 +67,6 @@ def test_sql_report_is_the_product_funnel(spark, tiny_dir):
 
 def test_layer_counts_reports_missing_tables(spark, tiny_dir):
     import os
-    import tempfile
 
     from shopstream.operators import quality
     from shopstream.sources.tables import table_path

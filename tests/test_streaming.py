@@ -35,6 +35,34 @@ def test_hourly_stream_equals_batch(spark, tiny_dir):
     assert spark.read.parquet(os.path.join(work, "changes")).select("batch_id").distinct().count() >= 2
 
 
+def test_stream_ingest_reads_rewritten_files(spark):
+    work = tempfile.mkdtemp(prefix="rewritten-", dir="/tmp")
+    landing, lake = os.path.join(work, "landing"), Lake(os.path.join(work, "lake"))
+    os.makedirs(os.path.join(landing, "minute=00"))
+
+    def land(name: str, users: list[str], modified: int) -> None:
+        # Events made up for the test.
+        path = os.path.join(landing, "minute=00", name)
+        with open(path, "w") as file:
+            file.writelines(f'{{"timestamp": "2025-03-01T10:00:00Z", "user_id": "{user}", "session_id": "s"}}\n' for user in users)
+        os.utime(path, (modified, modified))
+
+    def users_after_a_start() -> list[str]:
+        start_ingest(spark, landing, lake, max_files_per_trigger=1).awaitTermination()
+        return sorted(row.user_id for row in lake.read_silver(spark).select("user_id").collect())
+
+    land("a.json", ["u1"], 1_700_000_000)
+    land("b.json", ["u2"], 1_700_000_000)
+    assert users_after_a_start() == ["u1", "u2"]
+    land("a.json", ["u1", "u3"], 1_700_000_100)
+    assert users_after_a_start() == ["u1", "u2", "u3"]
+    land("a.json", ["u4"], 1_700_000_200)
+    land("c.json", ["u5"], 1_700_000_200)
+    for _ in range(2):  # the second start finds nothing new
+        assert users_after_a_start() == ["u1", "u2", "u3", "u4", "u5"]
+        assert spark.read.parquet(lake.bronze).count() == 6
+
+
 def test_stream_ingest_restarts_without_duplicates(spark, tiny_dir):
     work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     landing = os.path.join(work, "landing")
