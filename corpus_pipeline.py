@@ -35,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those with no word left go."""
-    cut = remove_repeated_passages(docs).filter("text <> ''")
+    cut = remove_repeated_passages(docs).filter("n_words > n_removed")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

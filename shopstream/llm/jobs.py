@@ -24,9 +24,10 @@ from shopstream.sources.tables import read_table
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the 50-word passages of earlier ones."""
+    """Documents without the 50-word passages of earlier ones; digests are of the kept words joined by one space."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

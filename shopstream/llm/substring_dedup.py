@@ -117,15 +117,46 @@ def earlier_passages(texts: list[np.ndarray], owners: np.ndarray) -> list[np.nda
 PASSAGES = Repeats(bytes.split, b" ".join, word_units, PASSAGE_WORDS, 8, earlier_passages, earlier_only=True, shard=1 << 20)
 
 
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts and ends."""
+    data = np.frombuffer(text, np.uint8)
+    white = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    edges = np.flatnonzero(np.diff(white, prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
+def cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> bytes:
+    """The text without the words marked in ``gone``; nothing if that is all of them.
+
+    Of the white space on both sides of a cut, the side with more line breaks stays; at
+    the text's start or end, it is the outer side.
+    """
+    if gone.all():
+        return b""
+    kept, at = [], 0
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    for first, after in zip(edges[::2], edges[1::2]):
+        end, start = int(ends[first - 1]) if first else 0, int(starts[after]) if after < len(gone) else len(text)
+        before, behind = text[end : starts[first]], text[ends[after - 1] : start]
+        if first and after < len(gone):
+            gap = max(before, behind, key=lambda white: white.count(b"\n"))
+        else:
+            gap = behind if first else before
+        kept += [text[at:end], gap]
+        at = start
+    return b"".join([*kept, text[at:]])
+
+
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     release_memory()
     kept, n_words, n_removed = [], [], []
     for text, cut in zip(texts, spans):
-        words = (text.as_py() or "").encode().split()
-        gone = covered(cut.as_py(), len(words))
-        kept.append(b" ".join(word for word, cut in zip(words, gone) if not cut) if gone.any() else b" ".join(words))
-        n_words.append(len(words))
+        whole = (text.as_py() or "").encode()
+        starts, ends = word_edges(whole)
+        gone = covered(cut.as_py(), len(starts))
+        kept.append(cut_words(whole, starts, ends, gone) if gone.any() else whole)
+        n_words.append(len(starts))
         n_removed.append(int(gone.sum()))
     columns = [pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
@@ -136,8 +167,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
 
     A passage is 50 consecutive words, parted by ASCII white space. All passages are
     judged on the input, so a passage stays in the smallest document that has it.
-    The text becomes the kept words joined by one space; ``n_words`` and
-    ``n_removed`` count the words before and the words cut. A null text counts as
+    What is kept keeps its line breaks and other white space, and a text without
+    such a passage stays as it is; one with no word left becomes empty. ``n_words``
+    and ``n_removed`` count the words before and the words cut. A null text counts as
     empty, a null id as the largest; rows of equal id don't clean each other.
     Columns named ``n_words`` or ``n_removed`` are replaced. No row is dropped.
     """

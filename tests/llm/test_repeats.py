@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from shopstream.llm import repeats
+from shopstream.llm.jobs import repeated_passages_removed
 from shopstream.llm.substring_dedup import FmIndex, remove_repeated_passages
 from shopstream.llm.suffix_dedup import RunLengthIndex, remove_repeated_strings
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -66,7 +68,25 @@ def test_passages_match_plain_version(spark, small_shards):
     texts = corpus()
     result = remove_repeated_passages(documents(spark, texts))
     assert result.columns == ["doc_id", "row", "text", "n_words", "n_removed"]
-    assert {x.doc_id: (x.text, x.n_words, x.n_removed) for x in result.collect()} == without_passages(texts)
+    found = {x.doc_id: x for x in result.collect()}
+    joined = {n: (b" ".join(x.text.encode().split()).decode(), x.n_words, x.n_removed) for n, x in found.items()}
+    assert joined == without_passages(texts)
+    assert all(x.text == (texts[n] or "") for n, x in found.items() if not x.n_removed)
+
+
+def test_kept_text_keeps_its_layout(spark):
+    r = random.Random(6)
+    passage, own = prose(r, 60), [f"Title\n\n\tfirst  line\nline {n}" for n in range(6)]
+    texts = [passage, f"{own[1]}\n\n{passage}\n\nnext", f"{own[2]} {passage}\n\nlast", f" {passage}\n{own[3]}\n", f"{own[4]}\n\n{passage}\n", f"\n{passage} ", own[5]]
+    found = {x.doc_id: x.text for x in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert found == dict(enumerate([passage, f"{own[1]}\n\nnext", f"{own[2]}\n\nlast", f" {own[3]}\n", f"{own[4]}\n", "", own[5]]))
+
+
+def test_digests_are_of_words_joined_by_one_space(spark, tmp_path):
+    texts = corpus()
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {x.doc_id: (x.kept_sha256, x.n_words, x.n_removed) for x in repeated_passages_removed(spark, str(tmp_path)).collect()}
+    assert found == {n: (hashlib.sha256(text.encode()).hexdigest(), *counts) for n, (text, *counts) in without_passages(texts).items()}
 
 
 def test_strings_match_plain_version(spark, small_shards):
