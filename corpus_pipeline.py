@@ -27,10 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id in each group of near-duplicates."""
-    groups = group_near_duplicates(docs)
-    smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return groups.filter(smallest).dropDuplicates(["doc_id", "component_id"]).select(*docs.columns)
+    """The document of smallest id in each group of near-duplicates, the first of equal ids."""
+    return group_near_duplicates(docs).filter("kept").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,22 +86,30 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` with ``fingerprint`` (long) and ``component_id``, the smallest id of the document's group.
+    """``docs`` with ``fingerprint`` (long), ``group_key``, ``component_id`` and ``kept``.
 
     A fingerprint is the SimHash of all 3-word shingles of the whole text, ASCII letters
     in lower case; documents within two bits are linked, and a group is what links
     reach. Texts without a word, null ones too, have fingerprint zero and are linked
-    like others. Null ids are skipped in finding a group's smallest. Columns of the two
-    names are replaced; no row is dropped.
+    like others. ``group_key`` (long, one of the group's fingerprints) tells groups apart
+    even where ids are null or repeat. ``component_id`` is the group's smallest id, null if
+    it has none, and ``kept`` marks the one row to keep: that of smallest id, the first of
+    equal ones. Columns of the four names are replaced; no row is dropped.
     """
     rows = numbered(docs)
     marked = settled(rows.select("row", F.col("doc").getField(doc_id).alias("id"), _fingerprints(F.col("doc").getField(text)).alias("fingerprint")))
-    prints = marked.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    prints = marked.groupBy("fingerprint").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"))
     roots = connected_components(linked_fingerprints(prints))
     grouped = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "id", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("least"))
+    groups = grouped.join(smallest, "root").select("fingerprint", "root", "least")
+    found = rows.join(marked.join(groups, "fingerprint").select("row", "fingerprint", "root", "least"), "row")
+    return unpacked(
+        found,
+        fingerprint=F.col("fingerprint"),
+        group_key=F.col("root"),
+        component_id=F.col("least.id"),
+        kept=F.col("row") == F.col("least.row"),
     )
-    smallest = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
-    groups = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    found = rows.join(marked.join(groups, "fingerprint").select("row", "fingerprint", "component_id"), "row")
-    return unpacked(found, fingerprint=F.col("fingerprint"), component_id=F.col("component_id"))
