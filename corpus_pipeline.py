@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.config import new_work_dir
-from shopstream.llm.language_id import UNDETERMINED, language_of, learn_languages
+from shopstream.llm.language_id import CHANCE_SCORE, UNDETERMINED, language_of, learn_languages
 from shopstream.llm.packing import pack_documents
 from shopstream.llm.pieces import tokenizer_file
 from shopstream.llm.simhash_dedup import group_near_duplicates
@@ -21,9 +21,16 @@ from shopstream.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; those without a letter go."""
+    """Documents in one of the corpus's languages, as its labels teach them.
+
+    Texts without a letter go, and those that resemble none of the languages more than
+    by chance. Without any label, all texts with a letter stay.
+    """
     filters = learn_languages(docs)
-    return docs.filter(language_of(F.col("text"), filters)["lang_pred"] != UNDETERMINED)
+    if not filters.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("found", language_of(F.col("text"), filters))
+    return found.filter((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= CHANCE_SCORE)).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
