@@ -42,12 +42,16 @@ class PieceTable(dict):
         return ids
 
 
+class _WhiteRun(Exception):
+    """A space stands after other white space."""
+
+
 class TextEncoder:
     """Encodes whole texts with ``encode_piece``, which sees single split pieces.
 
-    No piece runs across a single space that follows a visible character, so a
-    text without runs of spaces is cut at its spaces first: a word of letters is
-    then a piece with its space, and only other words need the pattern.
+    No piece runs across a space that follows a visible character, so a text whose
+    spaces all do is cut at them first: a word of letters is then a piece with its
+    space, and only other words need the pattern. Other texts are split as a whole.
     """
 
     def __init__(self, encode_piece: Callable[[str], bytes]):
@@ -56,6 +60,8 @@ class TextEncoder:
         self._words = PieceTable(self._word)
 
     def _word(self, word: str) -> bytes:
+        if word[-1].isspace():
+            raise _WhiteRun
         if word[:-1].isalpha() and word[-1] in ".,":
             return self._words[word[:-1]] + self._pieces[word[-1]]
         return self._pieces.encode(" " + word) if word.isalpha() else self._all(" " + word)
@@ -68,4 +74,12 @@ class TextEncoder:
         if "  " in text:
             return self._all(text)
         first, *words = text.split(" ")
-        return self._all(first) + b"".join(map(self._words.__getitem__, words))
+        if not words:
+            return self._all(first)
+        last = words.pop()  # no space follows it
+        try:
+            if first[-1:].isspace():
+                raise _WhiteRun
+            return b"".join([self._all(first), *map(self._words.__getitem__, words), self._all(" " + last)])
+        except _WhiteRun:
+            return self._all(text)

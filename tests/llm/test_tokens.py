@@ -20,7 +20,7 @@ from tests.llm.rows import ODD_TEXTS, documents, prose
 
 def odd_texts(n: int) -> list[str | None]:
     r = random.Random(5)
-    letters = "aeth ing\n\t.,'s  1é日 -_ \x85\x1f<|"
+    letters = "aeth ing\n\t.,'s  1é日 -_ \x85\x1f<|\xa0"
     return ODD_TEXTS + ["".join(r.choices(letters, k=r.randint(1, 60))) for _ in range(n)]
 
 
@@ -31,7 +31,7 @@ def test_encoder_gives_the_librarys_ids(name):
     library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     merger = bpe.LinearBpe(ranks)
     encoder = TextEncoder(lambda piece: merger.encode(piece.encode()))
-    for text in odd_texts(3000):
+    for text in [*odd_texts(3000), "a \xa0 \xa0 b", "a\n \n b", " \xa0 a", "a \xa0"]:
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == library.encode_ordinary(text or "")
 
 
