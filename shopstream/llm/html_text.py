@@ -2,8 +2,9 @@
 
 A template repeats from page to page of a host. Each element of a page gets a hash over
 its whole subtree; Spark counts, per host, the different articles beside which a subtree
-stands, and those that stand beside many are deleted. Markup that names its own purpose,
-such as nav or a class "sidebar", goes even where a host has too few pages to tell.
+stands, and those that stand beside many are deleted. Edited copies of an article count
+as one. Markup that names its own purpose, such as nav or a class "sidebar", goes even
+where a host has too few pages to tell.
 """
 
 from __future__ import annotations
@@ -14,13 +15,18 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.fingerprints import likeness, sketch
 from shopstream.llm.tables import numbered, settled, unpacked
 
 #: Different articles of a host beside which a subtree must stand to be template.
 TEMPLATE_ARTICLES = 8
+#: Likeness from which two articles count as one, edited.
+SAME_ARTICLE = 0.5
+#: Articles that are compared with each other in one group, about.
+COMPARED = 256
 #: Elements without text to read, and elements without content.
 SILENT = {"script", "style", "noscript", "template", "title", "iframe", "object", "svg", "canvas", "select", "textarea", "button"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -116,40 +122,70 @@ class PageReader(HTMLParser):
             self.text.append(data)
 
 
-def read_page(html: str | None) -> tuple[int, list[tuple[str, bool, list[int]]]]:
-    """A hash of the article, and the page's blocks: text, whether in the article, hashes of the parts that hold it.
+def read_page(html: str | None) -> tuple[int, list[tuple[str, bool, list[int]]], list[int]]:
+    """A hash of the article, the page's blocks, and hashes of parts that may be the article.
 
+    A block is its text, whether it is in the article, and hashes of the parts that hold it.
     The article is the article element with most text, else the main element, else the
-    body, without the parts whose markup says that they are something else.
+    body, without the parts whose markup says that they are something else. In a body,
+    parts with over half of its text may be the article.
     """
     page = PageReader(html or "")
-    parents = []
+    parents, asides = [], []
     for _, element in page.blocks:
         chain = [element]
         while chain[-1].parent:
             chain.append(chain[-1].parent)
         parents.append(chain)
-    roots = {x for chain in parents for x in chain if x.tag == "article" and not x.aside} or {
-        x for chain in parents for x in chain if x.tag == "main"
-    }
+        asides.append(element.aside)
+    shown = [chain for chain, aside in zip(parents, asides) if not aside]
+    roots = {x for chain in shown for x in chain if x.tag == "article"} or {x for chain in shown for x in chain if x.tag == "main"}
     root = max(roots, key=lambda element: element.chars, default=None)
+    half = sum(len(text) for (text, _), aside in zip(page.blocks, asides) if not aside) / 2
+    large = set() if root else {x.hash for chain in shown for x in chain if x.tag in PARTS and x.chars > half}
     blocks = []
-    for (text, element), chain in zip(page.blocks, parents):
-        inside = not element.aside and (root is None or root in chain)
+    for (text, _), chain, aside in zip(page.blocks, parents, asides):
+        inside = not aside and (root is None or root in chain)
         most = root.chars / 2 if root and inside else float("inf")
         blocks.append((text, inside, [x.hash for x in chain if x.tag in PARTS and x.chars <= most]))
-    return xxhash.xxh64_intdigest("\n".join(text for text, inside, _ in blocks if inside)) - (1 << 63), blocks
+    return xxhash.xxh64_intdigest("\n".join(text for text, inside, _ in blocks if inside)) - (1 << 63), blocks, list(large)
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         pages = [read_page(html) for html in batch["html"]]
         yield pd.DataFrame({
-            "row": batch["row"], "host": batch["host"], "article": [article for article, _ in pages],
-            "blocks": [[{"text": text, "inside": inside, "parts": parts} for text, inside, parts in blocks] for _, blocks in pages],
+            "row": batch["row"], "host": batch["host"], "article": [article for article, _, _ in pages],
+            "blocks": [[{"text": text, "inside": inside, "parts": parts} for text, inside, parts in blocks] for _, blocks, _ in pages],
+            "large": [large for _, _, large in pages],
         })
 
 
+def _different(sketches: Column) -> Column:
+    """Up to TEMPLATE_ARTICLES of the sketches, none of which is like another."""
+
+    def add(found: Column, one: Column) -> Column:
+        known = F.exists(found, lambda other: likeness(other, one) >= SAME_ARTICLE)
+        return F.when((F.size(found) >= TEMPLATE_ARTICLES) | known, found).otherwise(F.concat(found, F.array(one)))
+
+    return F.aggregate(F.array_sort(sketches), F.array().cast("array<array<int>>"), add)
+
+
+def template_parts(read: DataFrame) -> DataFrame:
+    """(host, part) of the parts within articles that stand beside TEMPLATE_ARTICLES different ones."""
+    within = read.select("host", F.explode(F.flatten(F.filter("blocks", lambda block: block["inside"])["parts"])).alias("part")).distinct()
+    parts = F.array_except(F.flatten("blocks.parts"), F.col("large"))
+    beside = read.select("host", "article", F.explode(parts).alias("part")).join(within, ["host", "part"], "left_semi").distinct()
+    many = beside.groupBy("host", "part").agg(F.count("*").alias("n")).filter(F.col("n") >= TEMPLATE_ARTICLES)
+    beside = settled(beside.join(many, ["host", "part"]))
+    text = F.array_join(F.filter("blocks", lambda block: block["inside"])["text"], "\n")
+    articles = read.join(beside.select("article").distinct(), "article", "left_semi").select("article", sketch(text).alias("sketch"))
+    group = F.pmod("article", F.ceil(F.col("n") / COMPARED)).alias("group")
+    some = beside.join(articles.dropDuplicates(["article"]), "article").groupBy("host", "part", group).agg(_different(F.collect_set("sketch")).alias("some"))
+    different = some.groupBy("host", "part").agg(_different(F.flatten(F.collect_list("some"))).alias("different"))
+    return different.filter(F.size("different") >= TEMPLATE_ARTICLES).select("host", "part")
+
+
 def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """``pages`` with ``text``, the article of each page, and ``n_chars``, its code points.
 
@@ -163,14 +199,12 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") ->
     host = F.lower(F.regexp_extract(F.coalesce(F.col("doc").getField(url), F.lit("")), r"^\w+://([^/?#:]+)", 1))
     read = settled(
         rows.select("row", host.alias("host"), F.col("doc").getField(html).alias("html")).mapInPandas(
-            _read, "row long, host string, article long, blocks array<struct<text: string, inside: boolean, parts: array<long>>>"
+            _read, "row long, host string, article long, blocks array<struct<text: string, inside: boolean, parts: array<long>>>, large array<long>"
         )
     )
-    parts = read.select("row", "host", "article", F.explode(F.array_distinct(F.flatten("blocks.parts"))).alias("part"))
-    template = (
-        parts.select("host", "part", "article").distinct().groupBy("host", "part").count().filter(F.col("count") >= TEMPLATE_ARTICLES)
-    )
-    found = parts.join(template, ["host", "part"], "left_semi").groupBy("row").agg(F.collect_set("part").alias("template"))
+    inside = F.filter("blocks", lambda block: block["inside"])
+    parts = read.select("row", "host", F.explode(F.array_distinct(F.flatten(inside["parts"]))).alias("part"))
+    found = parts.join(template_parts(read), ["host", "part"], "left_semi").groupBy("row").agg(F.collect_set("part").alias("template"))
     kept = F.filter("blocks", lambda block: block["inside"] & ~F.arrays_overlap(block["parts"], F.coalesce("template", F.array().cast("array<long>"))))
     texts = read.join(found, "row", "left").select("row", F.array_join(F.transform(kept, lambda block: block["text"]), "\n").alias("text"))
     joined = rows.join(texts, "row")

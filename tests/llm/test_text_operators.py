@@ -70,6 +70,18 @@ def test_site_template_goes_and_copied_articles_stay(spark):
     assert texts[200] == "Read our other stories today" and texts[201] == ""
 
 
+def test_edited_copies_of_a_story_stay(spark):
+    r = random.Random(2)
+    table, story = f"<ul><li>{prose(r, 30)}</li></ul>", f"<p>{prose(r, 50)}</p>"
+    pages = [(n, "http://a.example/", f"<body><div>{story}{table}</div><p>Read {n} times</p></body>") for n in range(12)]
+    pages += [(100 + n, "http://b.example/", f"<article>{story}{table}<p>Edited on day {n}</p></article>") for n in range(12)]
+    bar = "<div><p>Read our other stories today</p></div>"
+    pages += [(200 + n, "http://c.example/", f"<article>{bar}<p>{prose(r, 30)}</p></article>") for n in range(12)]
+    texts = {x.page_id: x.text for x in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(texts[n].count("\n") == 2 for n in [*range(12), *range(100, 112)])
+    assert not any("other stories" in texts[n] for n in range(200, 212))
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # Made-up dialogue.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, "cy", None), (2, 0, "system", "x"), (None, None, None, "?")]
