@@ -4,7 +4,7 @@ A template repeats from page to page of a host. Each element of a page gets a ha
 its whole subtree; Spark counts, per host, the different articles beside which a subtree
 stands, and those that stand beside many are deleted. Edited copies of an article count
 as one. Markup that names its own purpose, such as nav or a class "sidebar", goes even
-where a host has too few pages to tell.
+where a host has too few pages to tell, unless it is wrapped around the article.
 """
 
 from __future__ import annotations
@@ -45,13 +45,15 @@ ASIDE_WORDS = {
     "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Those of them whose elements often hold articles of their own.
+OTHER_ARTICLES = {"comment", "comments", "disqus", "related", "replies"}
 
 
 class _Element:
     def __init__(self, tag: str, aside: bool, parent: _Element | None):
         self.tag, self.aside, self.parent = tag, aside, parent
         self.content: list[str] = []
-        self.hash, self.chars = 0, 0
+        self.hash, self.chars, self.articles, self.mains = 0, 0, 0, 0
 
 
 class PageReader(HTMLParser):
@@ -62,11 +64,20 @@ class PageReader(HTMLParser):
         self.at = _Element("", False, None)
         self.blocks: list[tuple[str, _Element]] = []
         self.text: list[str] = []
+        self.named: list[tuple[_Element, set[str]]] = []
         self.feed(html + "-->" if html.rfind("<!--") > html.rfind("-->") else html)
         self.close()
         while self.at.parent:
             self._leave()
         self._end_block()
+        self.named_aside = {element for element, words in self.named if not self._wraps_article(element, words)}
+
+    def _wraps_article(self, element: _Element, words: set[str]) -> bool:
+        """Whether an element named as something else holds the article all the same."""
+        page = self.at
+        if element.mains or element.articles and (element.articles == page.articles or not words & OTHER_ARTICLES):
+            return True
+        return element.chars > page.chars / 2 and not (page.articles and words & OTHER_ARTICLES)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -85,6 +96,8 @@ class PageReader(HTMLParser):
         element.hash = xxhash.xxh64_intdigest(f"{element.tag}>{''.join(element.content)}") - (1 << 63)
         self.at.content.append(f"<{element.hash}>")
         self.at.chars += element.chars
+        self.at.articles += element.articles + (element.tag == "article" and not element.aside)
+        self.at.mains += element.mains + (element.tag == "main")
         element.content = []
 
     def _open(self, *tags: str) -> _Element | None:
@@ -107,9 +120,10 @@ class PageReader(HTMLParser):
         if tag not in VOID:
             words = {word for name, value in attrs if name in ("class", "id", "role") for word in re.findall("[a-z]+", (value or "").lower())}
             top = tag == "header" and not self._open("article")
-            named = tag not in ("html", "body", "main", "article") and bool(words & ASIDE_WORDS)
             comment = tag == "article" and bool(words & {"comment", "comments", "reply"})
-            self.at = _Element(tag, self.at.aside or tag in ASIDE or tag in SILENT or top or named or comment, self.at)
+            self.at = _Element(tag, self.at.aside or tag in ASIDE or tag in SILENT or top or comment, self.at)
+            if tag not in ("html", "body", "main", "article") and words & ASIDE_WORDS:
+                self.named.append((self.at, words & ASIDE_WORDS))
 
     def handle_endtag(self, tag: str) -> None:
         if element := self._open(tag):
@@ -137,7 +151,7 @@ def read_page(html: str | None) -> tuple[int, list[tuple[str, bool, list[int]]],
         while chain[-1].parent:
             chain.append(chain[-1].parent)
         parents.append(chain)
-        asides.append(element.aside)
+        asides.append(element.aside or not page.named_aside.isdisjoint(chain))
     shown = [chain for chain, aside in zip(parents, asides) if not aside]
     roots = {x for chain in shown for x in chain if x.tag == "article"} or {x for chain in shown for x in chain if x.tag == "main"}
     root = max(roots, key=lambda element: element.chars, default=None)

@@ -44,6 +44,14 @@ def text_of(html: str | None) -> str:
     return "\n".join(text for text, inside, _ in read_page(html)[1] if inside)
 
 
+def test_names_of_wrappers_do_not_remove_the_article():
+    story, comments = "<article><p>The story.</p></article>", "<section id=comments><article><p>A comment longer than the story.</p></article></section>"
+    for name in ("elementor-widget-container", "content-sidebar-wrap", "has-sidebar", "has-comments"):
+        assert text_of(f"<nav>menu</nav><div class='{name}'>{story}</div><p>Some words of the page's foot.</p>") == "The story."
+        assert text_of(f"<div class='{name}'><p>A whole story in a page without article.</p></div><div class=ad>buy</div>") == "A whole story in a page without article."
+    assert text_of(story + comments) == "The story."
+
+
 def test_page_text():
     page = (
         "<html><head><title>t</title><style>p{}</style><script>var a='</p>';</script></head><body><header>top</header>"
