@@ -142,7 +142,8 @@ def encode(text: Column, rank_file: str) -> Column:
         offsets = np.cumsum([0, *map(len, coded)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
-    return ids(text)
+    # Spark may merge projections and so repeat a function whose result is used more than once, but not one marked like this.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, rank_file: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopstream.llm import bpe
+from shopstream.llm.jobs import bpe_round_trip
 from shopstream.llm.packing import pack_documents
 from shopstream.llm.pieces import SPLIT_PATTERN, TextEncoder, tokenizer_file
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -70,3 +71,11 @@ def test_packing_places_every_token_once(spark):
 def test_empty_table(spark):
     docs, ranks = documents(spark, []), tokenizer_file("byte_bpe_50k.tiktoken")
     assert pack_documents(docs, ranks).count() == docs.select(bpe.encode(F.col("text"), ranks)).count() == 0
+
+
+def test_texts_are_encoded_once(spark, tmp_path):
+    documents(spark, ["one two"]).write.parquet(str(tmp_path / "documents.parquet"))
+    plan = bpe_round_trip(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    evaluations = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert sum(line.count("ids(") - line.count("joined(ids(") for line in evaluations) == 1
+    assert not any("joined(ids(" in line for line in evaluations)
