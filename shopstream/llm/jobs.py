@@ -15,11 +15,13 @@ from shopstream.llm.embedding_dedup import group_near_vectors
 from shopstream.llm.fingerprints import compare_with_edits
 from shopstream.llm.html_text import extract_main_text
 from shopstream.llm.language_id import language_of, learn_languages
+from shopstream.llm.lexical_search import index_documents, search
 from shopstream.llm.packing import pack_documents
 from shopstream.llm.pieces import tokenizer_file
 from shopstream.llm.simhash_dedup import group_near_duplicates
 from shopstream.llm.substring_dedup import remove_repeated_passages
 from shopstream.llm.suffix_dedup import remove_repeated_strings
+from shopstream.llm.whitening import whiten
 from shopstream.sources.tables import read_table
 
 
@@ -88,3 +90,14 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints within two bits."""
     groups = group_near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    index = index_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return search(index, read_table(spark, tables_dir, "benchmark").select("item_id", "text")).drop("text")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings on their first eight principal components, each of unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))

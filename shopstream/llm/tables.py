@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.config import shared_root
+from shopstream.config import new_work_dir, shared_root
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -46,3 +46,14 @@ def unpacked(df: DataFrame, doc: str = "doc", **added: Column) -> DataFrame:
     """The columns of the struct ``doc``, with ``added`` beside or instead of them."""
     names = [name for name in df.schema[doc].dataType.names if name not in added]
     return df.select(*(F.col(doc).getField(name).alias(name) for name in names), *(c.alias(n) for n, c in added.items()))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written as Parquet under the shared checkpoint folder and read from there.
+
+    Like ``settled``, but readers take only the columns that they need, and Spark knows
+    the size, so it broadcasts the rows only where they are small.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
