@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.config import new_work_dir
 from shopstream.llm import bpe
 from shopstream.llm.chat_format import rotate_perspectives
 from shopstream.llm.embedding_dedup import group_near_vectors
@@ -21,6 +22,7 @@ from shopstream.llm.pieces import tokenizer_file
 from shopstream.llm.simhash_dedup import group_near_duplicates
 from shopstream.llm.substring_dedup import remove_repeated_passages
 from shopstream.llm.suffix_dedup import remove_repeated_strings
+from shopstream.llm.warc import archive_records, page_of, page_records, read_warc, restore_records, write_warc
 from shopstream.llm.whitening import whiten
 from shopstream.sources.tables import read_table
 
@@ -101,3 +103,13 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings on their first eight principal components, each of unit variance."""
     return whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages written as WARC files, archived with equal payloads stored once, and restored."""
+    folder = new_work_dir(spark, "warc")
+    write_warc(page_records(read_table(spark, tables_dir, "pages")), f"{folder}/files")
+    archive_records(read_warc(spark, f"{folder}/files"), f"{folder}/archive")
+    return restore_records(spark, f"{folder}/archive").select(
+        page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of(F.col("refers_to")).alias("refers_to")
+    )
