@@ -16,7 +16,7 @@ from shopstream.config import new_work_dir, use_utc
 from shopstream.operators import behaviour, features, gold, quality, reports, silver as silver_ops
 from shopstream.functions.paths import partition_path, path_parts
 from shopstream.plans import etl, gold_audit, incremental, sql_reports
-from shopstream.plans.lake import GOLD_TABLES, Lake
+from shopstream.plans.lake import GOLD_TABLES, SILVER_TABLE, Lake
 from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS, PATH_PARTS
 from shopstream.sources import catalog, landing, sinks
 from shopstream.sources.sinks import overwrite_layer
@@ -68,7 +68,7 @@ def hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_revenue_report(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """The gold hourly table of ``lake`` in time order; where there is none, it is built from ``event_log``."""
-    if lake and path_exists(spark, lake.gold("hourly_revenue")):
+    if lake and lake.has_gold(spark, "hourly_revenue"):
         return gold.sort_hourly(lake.read_gold(spark, "hourly_revenue"))
     return hourly_revenue(spark, tables_dir)
 
@@ -367,28 +367,23 @@ def resume_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_silver_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full silver over event_log, then an ingest and a refresh of touched days."""
+    """Full silver over event_log, then an ingest whose rows are merged into the days they touch."""
     lake = _pipeline_lake(spark, tables_dir, "refresh_silver_days")
     files, bookmarks, lines = _landing(spark, tables_dir)
-    etl.rebuild_silver(spark, lake)
+    with lake.published.change(spark) as draft:
+        draft.write(SILVER_TABLE, silver_of(spark, tables_dir), "event_date")
     done = etl.ingest_new_files(spark, lake, files, lines, bookmarks)
     if done.rows is not None:
-        incremental.refresh_silver_days(spark, lake, incremental.touched_days(done.rows))
+        etl.publish_run(spark, lake, done.rows, done.run_id, with_gold=False)
     return lake.read_silver(spark)
 
 
 def _incremental_lake(spark: SparkSession, tables_dir: str, job: str) -> Lake:
-    """Bronze = event_log; silver and per-day gold built in full, then one
-    ingest refreshed day by day."""
+    """Silver and gold published over event_log, then one scheduled run merged into them."""
     lake = _pipeline_lake(spark, tables_dir, job)
     files, bookmarks, lines = _landing(spark, tables_dir)
-    etl.rebuild_silver(spark, lake)
-    incremental.build_gold_incrementally(spark, lake)
-    done = etl.ingest_new_files(spark, lake, files, lines, bookmarks)
-    if done.rows is not None:
-        days = incremental.touched_days(done.rows)
-        incremental.refresh_silver_days(spark, lake, days)
-        incremental.build_gold_incrementally(spark, lake, days)
+    etl.publish_all(spark, lake, daily=tuple(incremental.DAILY_TABLES))
+    etl.run_etl(spark, lake, files, lines, bookmarks, refresh="days")
     return lake
 
 
@@ -401,21 +396,15 @@ def _full_lake(spark: SparkSession, tables_dir: str, job: str) -> Lake:
     silver = etl.rebuild_silver(spark, lake)
     etl.rebuild_gold(spark, lake)
     for name in ("category_daily", "daily_activity"):
-        overwrite_layer(incremental.daily_tables(silver)[name], lake.partials(name), ["event_date"])
+        overwrite_layer(incremental.DAILY_TABLES[name](silver), lake.gold(name))
     return lake
 
 
 def _compared_tables(spark: SparkSession, full: Lake, inc: Lake, names: list[str]) -> DataFrame:
-    def table(lake: Lake, name: str, per_day: tuple[str, ...]) -> DataFrame:
-        if name == "events_cleaned":
-            return lake.read_silver(spark)
-        if name in per_day:
-            return incremental.read_daily(spark, lake, name)
-        return lake.read_gold(spark, name)
+    def table(lake: Lake, name: str) -> DataFrame:
+        return lake.read_silver(spark) if name == SILVER_TABLE else lake.read_gold(spark, name)
 
-    full_daily = ("category_daily", "daily_activity")
-    inc_daily = ("hourly_revenue", "category_daily", "daily_activity")
-    return incremental.mismatch_report({n: (table(full, n, full_daily), table(inc, n, inc_daily)) for n in names})
+    return incremental.mismatch_report({name: (table(full, name), table(inc, name)) for name in names})
 
 
 def refresh_gold_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,7 +419,7 @@ def incremental_equals_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver and gold after a batched, day-refreshed ingest versus one full rebuild."""
     inc = _incremental_lake(spark, tables_dir, "incremental_equals_full")
     full = _full_lake(spark, tables_dir, "incremental_equals_full-full")
-    names = ["events_cleaned", *GOLD_TABLES, "category_daily", "daily_activity"]
+    names = [SILVER_TABLE, *GOLD_TABLES, "category_daily", "daily_activity"]
     return _compared_tables(spark, full, inc, names)
 
 

@@ -42,7 +42,12 @@ def product_leaderboard(silver: DataFrame, k: int = 100) -> DataFrame:
         .groupBy("product_id", "product_name", "category")
         .agg(F.count("event_id").alias("event_count"), money_sum(F.col("amount")).alias("revenue"))
     )
-    return agg.orderBy(
+    return most_events(agg, k)
+
+
+def most_events(products: DataFrame, k: int = 100) -> DataFrame:
+    """The k rows with the greatest ``event_count``, equal ones by product and category."""
+    return products.orderBy(
         F.col("event_count").desc(), F.col("product_id").asc_nulls_last(), F.col("category").asc_nulls_last()
     ).limit(k)
 

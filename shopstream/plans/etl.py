@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.config import shared_root
 from shopstream.operators import gold
 from shopstream.operators.silver import build_silver
 from shopstream.functions.timestamps import parse_event_time, utc_date
-from shopstream.plans.lake import BRONZE_COLUMNS, GOLD_TABLES, Lake
+from shopstream.plans import incremental
+from shopstream.plans.lake import BRONZE_COLUMNS, GOLD_TABLES, SILVER_TABLE, Lake
 from shopstream.schema import BOOKMARK_SCHEMA
 from shopstream.sources.landing import INGEST_NEW_FILES_SQL, lines_of, new_landing_files, parsed_events
-from shopstream.sources.sinks import overwrite_layer, overwrite_partitions
+from shopstream.sources.sinks import fixed, overwrite_layer, overwrite_partitions
 from shopstream.sources.tables import path_exists
 
 RUN_HOURS = 6
@@ -104,12 +104,6 @@ def append_bronze(rows: DataFrame, lake: Lake) -> None:
     overwrite_partitions(dated, lake.bronze, ["run_id", "event_date"])
 
 
-def fixed(rows: DataFrame) -> DataFrame:
-    """The rows written once, so that a file which arrives or changes meanwhile isn't committed unread."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @dataclass
 class Ingest:
     run_id: int
@@ -142,7 +136,7 @@ def ingest_new_files(
 
 
 def rebuild_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Silver from all of bronze, written partitioned by event_date."""
+    """Silver from all of bronze in its own folder, partitioned by event_date."""
     overwrite_layer(build_silver(lake.read_bronze(spark)), lake.silver, ["event_date"])
     return lake.read_silver(spark)
 
@@ -172,16 +166,29 @@ def run_counts(spark: SparkSession, lake: Lake) -> DataFrame:
                                                      F.lit("events_cleaned").alias("table_name"),
                                                      F.count(F.lit(1)).alias("row_count")))
     for name in GOLD_TABLES:
-        parts.append(spark.read.parquet(lake.gold(name)).agg(F.lit("gold").alias("layer"), F.lit(name).alias("table_name"),
+        parts.append(lake.read_gold(spark, name).agg(F.lit("gold").alias("layer"), F.lit(name).alias("table_name"),
                                                              F.count(F.lit(1)).alias("row_count")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _hourly_from_partials(spark: SparkSession, lake: Lake) -> DataFrame:
-    from shopstream.plans import incremental
+def publish_all(spark: SparkSession, lake: Lake, run_id: int = 0, daily: tuple[str, ...] = ("hourly_revenue",)) -> None:
+    """Publishes silver and gold, made anew from all of bronze, as one version."""
+    with lake.published.change(spark, run_id) as draft:
+        draft.write(SILVER_TABLE, build_silver(lake.read_bronze(spark)), "event_date")
+        incremental.build_gold(draft, lake, daily)
+
 
-    daily = incremental.read_daily(spark, lake, "hourly_revenue")
-    return daily.select("event_date", "event_hour", "total_revenue", "transaction_count")
+def publish_run(spark: SparkSession, lake: Lake, rows: DataFrame, run_id: int, with_gold: bool = True) -> None:
+    """Publishes silver and gold with a run's new bronze rows merged in, as one version.
+
+    It starts from what earlier runs have published: a failed attempt of the same run, whose
+    files may have changed since, leaves no trace.
+    """
+    base, days = lake.published.newest(spark, before_run=run_id), incremental.touched_days(rows)
+    with lake.published.change(spark, run_id, base) as draft:
+        incremental.merge_silver(draft, rows, days)
+        if with_gold:
+            incremental.refresh_gold(draft, lake, days)
 
 
 def run_etl(
@@ -194,34 +201,25 @@ def run_etl(
 ) -> DataFrame:
     """One scheduled run; returns rows per table.
 
-    ``refresh="full"`` rebuilds silver from all of bronze and every gold table
-    from silver. ``refresh="days"`` rewrites only the silver days the new rows
-    touch and updates gold from per-day partial aggregates, which gives the
-    same tables at a cost that follows the increment rather than the history.
-    With no new file and layers already built, nothing is written and the
-    current counts are returned.
+    ``refresh="full"`` makes silver from all of bronze and every gold table from silver.
+    ``refresh="days"`` merges the new rows into what earlier runs published, which gives
+    the same tables at a cost that follows the increment rather than the history. Either way,
+    readers get all new tables at once when they are complete. With no new file and
+    layers already published, nothing is written and the current counts are returned.
     """
-    from shopstream.plans import incremental
-
     current = read_bookmarks(spark, lake, initial_bookmarks)
     new = fixed(new_landing_files(files, current).select("file_path", "modified_at"))
-    built = path_exists(spark, lake.silver)
-    if new.isEmpty() and built:
-        return run_counts(spark, lake)
     run = next_run_id(current)
-    rows = stage_bronze(spark, lake, lines, new, run) if not new.isEmpty() else None
-    if refresh == "days" and built and rows is not None:
-        days = incremental.touched_days(rows)
-        incremental.refresh_silver_days(spark, lake, days)
-        incremental.build_gold_incrementally(spark, lake, days)
-        overwrite_layer(_hourly_from_partials(spark, lake), lake.gold("hourly_revenue"))
+    built = SILVER_TABLE in lake.published.newest(spark, before_run=run)
+    if new.isEmpty():
+        if not built:
+            publish_all(spark, lake)
+        return run_counts(spark, lake)
+    rows = stage_bronze(spark, lake, lines, new, run)
+    if refresh == "days" and built:
+        publish_run(spark, lake, rows, run)
     else:
-        rebuild_silver(spark, lake)
-        if refresh == "days":
-            incremental.build_gold_incrementally(spark, lake)
-            overwrite_layer(_hourly_from_partials(spark, lake), lake.gold("hourly_revenue"))
-        else:
-            rebuild_gold(spark, lake)
+        publish_all(spark, lake, run)
     commit_bookmarks(spark, lake, current, new, run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return run_counts(spark, lake)
 

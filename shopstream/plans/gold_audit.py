@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shopstream.plans.etl import gold_tables
 from shopstream.plans.lake import Lake
-from shopstream.sources.tables import path_exists
 
 # What tells the rows of each gold table apart.
 GOLD_KEYS = {
@@ -48,8 +47,6 @@ def audit_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per gold table of the lake; reads the stored tables and changes none. One that isn't there counts as empty."""
     parts = []
     for name, expected in gold_tables(lake.read_silver(spark)).items():
-        path = lake.gold(name)
-        there = path_exists(spark, path)
-        stored = spark.read.schema(expected.schema).parquet(path) if there else spark.createDataFrame([], expected.schema)
+        stored = lake.read_gold(spark, name) if lake.has_gold(spark, name) else spark.createDataFrame([], expected.schema)
         parts.append(compare_tables(name, stored, expected, GOLD_KEYS[name]))
     return reduce(DataFrame.unionByName, parts)

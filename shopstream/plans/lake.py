@@ -1,7 +1,8 @@
 """Where a pipeline keeps its layers.
 
 ``root`` holds bronze increments, silver, gold, ingest progress and stream
-checkpoints. Bronze is the union of an optional *base* table, the bronze a
+checkpoints. Scheduled runs publish silver and gold as versions, which readers
+see whole; tables built on their own are plain folders. Bronze is the union of an optional *base* table, the bronze a
 deployment already has, and the increments this pipeline appended, so
 starting on an existing log never copies it.
 """
@@ -19,17 +20,32 @@ from pyspark.sql import types as T
 from shopstream.functions.timestamps import parse_event_time, utc_date
 from shopstream.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from shopstream.sources.tables import path_exists
+from shopstream.sources.versions import VersionedTables
 
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
 
+SILVER_TABLE = "events_cleaned"
 # Gold table names as the catalog publishes them.
 GOLD_TABLES = ["hourly_revenue", "top_products", "user_activity", "category_performance", "conversion_funnel"]
 
 
+# What the published gold tables hold besides, to be updated from changed events alone.
+GOLD_HELPERS = ["rows", "known_amounts", "bucket"]
+
+
 @dataclass(frozen=True)
 class Lake:
+    """``user_buckets`` is how many parts the per-user gold table has, which are updated one by one.
+    Some 100 MB a part is a good size. A new number takes effect with the next full run."""
+
     root: str
     base_bronze: str | None = None
+    user_buckets: int = 8
+
+    @property
+    def published(self) -> VersionedTables:
+        """Silver and gold as scheduled runs publish them."""
+        return VersionedTables(os.path.join(self.root, "published"))
 
     @property
     def bronze(self) -> str:
@@ -42,9 +58,6 @@ class Lake:
     def gold(self, name: str) -> str:
         return os.path.join(self.root, "gold", name)
 
-    def partials(self, name: str) -> str:
-        return os.path.join(self.root, "gold_partials", name)
-
     @property
     def bookmarks(self) -> str:
         return os.path.join(self.root, "state", "file_bookmarks")
@@ -94,11 +107,19 @@ class Lake:
         return reduce(DataFrame.unionByName, parts)
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
-        """Silver as written, partitioned by event_date, in column order."""
+        """Silver as last published, else as written to its folder, in column order."""
+        newest = self.published.newest(spark)
+        if SILVER_TABLE in newest:
+            return newest.read(spark, SILVER_TABLE).select(*SILVER_COLUMNS)
         return spark.read.schema(SILVER_SCHEMA).parquet(self.silver).select(*SILVER_COLUMNS)
 
     def read_gold(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.gold(name))
+        """A gold table as last published, else as written to its folder."""
+        newest = self.published.newest(spark)
+        return newest.read(spark, name).drop(*GOLD_HELPERS) if name in newest else spark.read.parquet(self.gold(name))
+
+    def has_gold(self, spark: SparkSession, name: str) -> bool:
+        return name in self.published.newest(spark) or path_exists(spark, self.gold(name))
 
 
 @dataclass(frozen=True)
@@ -118,5 +139,8 @@ class DaySet:
         cond = col.isin(*self.dates) if self.dates else F.lit(False)
         return (cond | col.isNull()) if self.with_null else cond
 
+    def values(self) -> list:
+        return [*self.dates, *([None] if self.with_null else [])]
+
     def is_empty(self) -> bool:
         return not self.dates and not self.with_null

@@ -34,3 +34,10 @@ def full_path(spark: SparkSession, path: str) -> str:
     """The path with its file system's scheme, as Spark reports the files in it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in ``path``; none where it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in fs.listStatus(hpath) if found.isDirectory()] if fs.exists(hpath) else []

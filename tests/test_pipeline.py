@@ -106,8 +106,7 @@ def test_day_refresh_run_equals_full_run(spark, tiny_dir):
     base = table_path(tiny_dir, "event_log")
     full = Lake(tempfile.mkdtemp(prefix="lake-", dir="/tmp"), base_bronze=base)
     days = Lake(tempfile.mkdtemp(prefix="lake-", dir="/tmp"), base_bronze=base)
-    etl.rebuild_silver(spark, days)
-    incremental.build_gold_incrementally(spark, days)
+    etl.publish_all(spark, days)
     counts_days = sorted(map(tuple, etl.run_etl(spark, days, files, lines, bookmarks, refresh="days").collect()))
     counts_full = sorted(map(tuple, etl.run_etl(spark, full, files, lines, bookmarks).collect()))
     assert counts_days == counts_full
