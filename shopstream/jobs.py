@@ -8,6 +8,9 @@ what they read back.
 
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +22,7 @@ from shopstream.plans import etl, gold_audit, incremental, sql_reports
 from shopstream.plans.lake import GOLD_TABLES, SILVER_TABLE, Lake
 from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS, PATH_PARTS
 from shopstream.sources import catalog, landing, sinks
-from shopstream.sources.sinks import overwrite_layer
+from shopstream.sources.sinks import fixed, overwrite_layer
 from shopstream.sources.tables import is_folder, path_exists, read_table, table_path
 from shopstream.streaming import hourly
 
@@ -319,6 +322,28 @@ def audit_published_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_audit.audit_gold(spark, lake)
 
 
+def publish_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What readers find after gold is published, after an attempt to renew it that dies half-way, and after the retry."""
+    lake = _pipeline_lake(spark, tables_dir, "publish_gold")
+    files, bookmarks, lines = _landing(spark, tables_dir)
+    found = []
+
+    def publish(attempt: str, silver: DataFrame, dies_after: int | None = None) -> None:
+        with suppress(InterruptedError), lake.published.change(spark) as draft:
+            for done, (name, rows) in enumerate(etl.gold_tables(silver).items()):
+                if done == dies_after:
+                    raise InterruptedError(f"{attempt}: died before {name} was written")
+                draft.write(name, rows)
+        found.append(gold_audit.gold_totals(spark, lake).select(F.lit(attempt).alias("attempt"), "*"))
+
+    publish("first", etl.rebuild_silver(spark, lake))
+    etl.ingest_new_files(spark, lake, files, lines, bookmarks)
+    silver = fixed(silver_ops.build_silver(lake.read_bronze(spark)))
+    publish("failed", silver, dies_after=2)
+    publish("retried", silver)
+    return reduce(DataFrame.unionByName, found)
+
+
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds silver and the five gold tables, then counts every layer table."""
     lake, _ = _materialized_silver(spark, tables_dir, "layer_counts")
