@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from shopstream.config import new_work_dir, use_utc
 from shopstream.operators import behaviour, features, gold, quality, reports, silver as silver_ops
 from shopstream.functions.paths import partition_path, path_parts
-from shopstream.plans import etl, gold_audit, incremental, sql_reports
-from shopstream.plans.lake import GOLD_TABLES, SILVER_TABLE, Lake
+from shopstream.plans import compaction, etl, gold_audit, incremental, ledger, sql_reports
+from shopstream.plans.lake import BRONZE_TABLE, GOLD_TABLES, LEDGER, SILVER_TABLE, Lake
 from shopstream.schema import BRONZE_SCHEMA, EVENT_FIELDS, PATH_PARTS
 from shopstream.sources import catalog, landing, sinks
 from shopstream.sources.sinks import fixed, overwrite_layer
@@ -344,6 +344,19 @@ def publish_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each ingest run added to bronze, silver and revenue.
+
+    The published version also holds ``ledger_check``, where the ledger's sums stand beside those of the stored layers.
+    """
+    lake = _pipeline_lake(spark, tables_dir, "run_ledger")
+    etl.publish_all(spark, lake)
+    etl.start_ledger(spark, lake)
+    with lake.published.change(spark) as draft:
+        draft.write("ledger_check", ledger.reconcile_ledger(spark, lake))
+    return lake.published.newest(spark).read(spark, LEDGER)
+
+
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds silver and the five gold tables, then counts every layer table."""
     lake, _ = _materialized_silver(spark, tables_dir, "layer_counts")
@@ -378,6 +391,19 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return done.rows.select(*EVENT_FIELDS, "source_file")
 
 
+def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """event_log as its runs left it, a file for each run and day, joined into a file or a few per day."""
+    use_utc(spark)
+    lake = Lake(new_work_dir(spark, "compact_bronze"))
+    etl.append_bronze(read_table(spark, tables_dir, "event_log"), lake)
+    before = compaction.files_per_day(lake.read_increments(spark)).select(F.col("event_date").alias("day"), F.col("files").alias("files_before"))
+    compaction.compact_bronze(spark, lake)
+    after = compaction.files_per_day(lake.published.newest(spark).read(spark, BRONZE_TABLE)).select(F.col("event_date").alias("new_day"), F.col("files").alias("files_after"))
+    rows = lake.read_increments(spark).groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
+    both = rows.join(before, F.col("event_date").eqNullSafe(F.col("day"))).join(after, F.col("event_date").eqNullSafe(F.col("new_day")))
+    return both.select("event_date", "row_count", "files_before", "files_after")
+
+
 def resume_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An ingest that wrote bronze but failed before committing, started again."""
     lake = _pipeline_lake(spark, tables_dir, "resume_after_failure")

@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from shopstream.operators import gold
 from shopstream.operators.silver import build_silver
 from shopstream.functions.timestamps import parse_event_time, utc_date
-from shopstream.plans import incremental
-from shopstream.plans.lake import BRONZE_COLUMNS, GOLD_TABLES, SILVER_TABLE, Lake
+from shopstream.plans import incremental, ledger
+from shopstream.plans.lake import BRONZE_COLUMNS, GOLD_TABLES, JOINED_RUNS, LEDGER, SILVER_TABLE, Lake
 from shopstream.schema import BOOKMARK_SCHEMA
 from shopstream.sources.landing import INGEST_NEW_FILES_SQL, lines_of, new_landing_files, parsed_events
 from shopstream.sources.sinks import fixed, overwrite_layer, overwrite_partitions
@@ -92,6 +92,10 @@ def replace_run(rows: DataFrame, lake: Lake, run_id: int) -> None:
     """Writes the bronze rows of one run in place of all that an earlier attempt left."""
     dated = rows.drop("run_id").withColumn("event_date", utc_date(parse_event_time(F.col("timestamp"))))
     overwrite_layer(dated, os.path.join(lake.bronze, f"run_id={run_id}"), ["event_date"])
+    joined = lake.joined_runs(rows.sparkSession)
+    if run_id in joined:  # from here on, readers take the run's new rows instead of the joined ones
+        with lake.published.change(rows.sparkSession) as draft:
+            draft.write(JOINED_RUNS, rows.sparkSession.createDataFrame([(run,) for run in joined - {run_id}], "run_id bigint"))
 
 
 def append_bronze(rows: DataFrame, lake: Lake) -> None:
@@ -178,6 +182,12 @@ def publish_all(spark: SparkSession, lake: Lake, run_id: int = 0, daily: tuple[s
         incremental.build_gold(draft, lake, daily)
 
 
+def start_ledger(spark: SparkSession, lake: Lake) -> None:
+    """Publishes control totals of all runs so far. Runs that merge their rows add theirs from then on."""
+    with lake.published.change(spark, lake.published.newest(spark).run_id) as draft:
+        draft.write(LEDGER, ledger.ledger_of(lake.read_bronze(spark)).coalesce(1))
+
+
 def publish_run(spark: SparkSession, lake: Lake, rows: DataFrame, run_id: int, with_gold: bool = True) -> None:
     """Publishes silver and gold with a run's new bronze rows merged in, as one version.
 
@@ -189,6 +199,8 @@ def publish_run(spark: SparkSession, lake: Lake, rows: DataFrame, run_id: int, w
         incremental.merge_silver(draft, rows, days)
         if with_gold:
             incremental.refresh_gold(draft, lake, days)
+        if LEDGER in base:
+            ledger.add_run(draft, rows, run_id, days)
 
 
 def run_etl(

@@ -19,12 +19,18 @@ from pyspark.sql import types as T
 
 from shopstream.functions.timestamps import parse_event_time, utc_date
 from shopstream.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
-from shopstream.sources.tables import path_exists
+from shopstream.sources.tables import folder_names, path_exists
 from shopstream.sources.versions import VersionedTables
 
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
 
+INCREMENT_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+
 SILVER_TABLE = "events_cleaned"
+# Bronze rows joined into few files, and the runs they are from.
+BRONZE_TABLE, JOINED_RUNS = "bronze_events", "joined_runs"
+# What each run added.
+LEDGER = "run_ledger"
 # Gold table names as the catalog publishes them.
 GOLD_TABLES = ["hourly_revenue", "top_products", "user_activity", "category_performance", "conversion_funnel"]
 
@@ -73,10 +79,25 @@ class Lake:
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "checkpoints", name)
 
+    def joined_runs(self, spark: SparkSession) -> set[int]:
+        """The runs whose bronze rows are read from the joined files, not from their own."""
+        newest = self.published.newest(spark)
+        return {row.run_id for row in newest.read(spark, JOINED_RUNS).collect()} if JOINED_RUNS in newest else set()
+
+    def read_run_files(self, spark: SparkSession, joined: set[int]) -> DataFrame:
+        """The bronze rows in the runs' own files, without the joined runs."""
+        names = [name for name in folder_names(spark, self.bronze) if "=" in name and int(name.split("=")[1]) not in joined]
+        if not names:
+            return spark.createDataFrame([], INCREMENT_SCHEMA)
+        return spark.read.schema(INCREMENT_SCHEMA).option("basePath", self.bronze).parquet(*(os.path.join(self.bronze, name) for name in names))
+
     def read_increments(self, spark: SparkSession) -> DataFrame:
         """Appended bronze rows with their ``event_date``; none where no run has written an event."""
-        schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("event_date", T.DateType())])
-        return spark.read.schema(schema).parquet(self.bronze)
+        newest = self.published.newest(spark)
+        if BRONZE_TABLE not in newest:
+            return spark.read.schema(INCREMENT_SCHEMA).parquet(self.bronze)
+        joined = self.joined_runs(spark)
+        return newest.read(spark, BRONZE_TABLE).filter(F.col("run_id").isin(joined)).unionByName(self.read_run_files(spark, joined))
 
     def read_bronze(self, spark: SparkSession) -> DataFrame:
         """All bronze rows: the base table plus every appended increment."""

@@ -63,18 +63,22 @@ class Draft:
     def read(self, name: str) -> DataFrame:
         return self.version.read(self.spark, name)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, only: Iterable | None = None) -> None:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, only: Iterable | None = None, dealt: bool = False) -> None:
         """Replaces a table, or of a partitioned one the partitions of the values in ``only``.
 
-        Of these, the ones without a row go. Rows of other partitions mustn't be given.
+        Of these, the ones without a row go. Rows of other partitions mustn't be given. Rows that
+        are ``dealt`` already lie in tasks as they shall lie in files.
         """
         write = f"write={uuid.uuid4().hex}"
         path = os.path.join(self.version.root, name, write)
-        overwrite_layer(rows, path, [partition_by] if partition_by else None)
+        if dealt:
+            rows.write.partitionBy(partition_by).parquet(path)
+        else:
+            overwrite_layer(rows, path, [partition_by] if partition_by else None)
         folders = {"": write}
         if partition_by:
             folders = {part: f"{write}/{part}" for part in folder_names(self.spark, path) if "=" in part}
-        if only is not None:
+        if only is not None and name in self.version:
             replaced = {partition_folder(partition_by, value) for value in only}
             folders |= {part: kept for part, kept in self.version.tables[name]["folders"].items() if part not in replaced}
         self.version.tables[name] = {"schema": json.loads(rows.schema.json()), "folders": folders}
