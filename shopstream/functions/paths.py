@@ -44,3 +44,8 @@ def partition_path(parts: list[Column]) -> Column:
             pieces.append(F.lit("/"))
         pieces.extend([F.lit(f"{name}="), col])
     return F.concat(*pieces)
+
+
+def landing_date(path: Column) -> Column:
+    """The UTC day a landing file was written, from its path parts."""
+    return F.try_to_date(F.concat_ws("-", *(path_part(path, part) for part in ("year", "month", "day"))), "yyyy-MM-dd")

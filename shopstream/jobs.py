@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.config import new_work_dir, use_utc
-from shopstream.operators import behaviour, features, gold, quality, reports, silver as silver_ops
+from shopstream.operators import behaviour, experiments, features, gold, quality, reports, silver as silver_ops, visits
 from shopstream.functions.paths import partition_path, path_parts
 from shopstream.plans import compaction, etl, gold_audit, incremental, ledger, sql_reports
 from shopstream.plans.lake import BRONZE_TABLE, GOLD_TABLES, LEDGER, SILVER_TABLE, Lake
@@ -555,6 +555,19 @@ def streaming_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.current_hourly_revenue(spark, changes)
 
 
+# ---- behaviour over time ----------------------------------------------------
+
+
+def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.user_visits(silver_of(spark, tables_dir))
+
+
+def experiment_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An A/B test over all users, where the last digit of the id tells the group."""
+    users = experiments.user_metrics(silver_of(spark, tables_dir))
+    return experiments.experiment_results(users, experiments.odd_ids(F.col("user_id")), experiments.METRICS)
+
+
 # ---- features and models ----------------------------------------------------
 
 

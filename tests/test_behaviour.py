@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from shopstream import jobs
-from shopstream.operators import behaviour
+from shopstream.operators import behaviour, experiments, visits
 from shopstream.operators.silver import build_silver
 from shopstream.schema import EVENT_SCHEMA
 from tests.compare import assert_same, duck
@@ -17,6 +17,8 @@ CASES = {
     "search_revenue": (jobs.search_revenue, behaviour.SEARCH_REVENUE_SQL),
     "user_retention": (jobs.user_retention, behaviour.USER_RETENTION_SQL),
     "bot_accounts": (jobs.bot_accounts, behaviour.BOT_ACCOUNTS_SQL),
+    "user_visits": (jobs.user_visits, visits.USER_VISITS_SQL),
+    "experiment_results": (jobs.experiment_results, experiments.EXPERIMENT_RESULTS_SQL),
     "bought_together": (jobs.bought_together, behaviour.BOUGHT_TOGETHER_SQL),
 }
 
@@ -69,3 +71,20 @@ def test_reports_take_an_empty_log(spark):
     for report in (behaviour.abandoned_carts, behaviour.search_revenue, behaviour.bot_accounts):
         assert report(silver).collect() == []
     assert behaviour.user_retention(empty).collect() == behaviour.bought_together(empty).collect() == []
+
+
+def test_visits_go_on_over_hours_and_short_pauses(spark):
+    times = ["10:00:00", "10:30:00", "10:59:59", "11:29:59", "12:00:00", "23:40:00", "23:40:00", "24"]
+    events = [_event(f"2025-03-01T{time}Z" if time != "24" else "2025-03-02T00:10:00Z", "u_1", "page_view", f"p_{n % 2}") for n, time in enumerate(times)]
+    found = visits.user_visits(_silver(spark, events + [_event("?", "u_1", "page_view")])).orderBy("started_at").collect()
+    assert [(str(x.started_at.time()), str(x.ended_at.time()), x.events, x.products) for x in found] == [
+        ("10:00:00", "11:29:59", 4, 2), ("12:00:00", "12:00:00", 1, 1), ("23:40:00", "00:10:00", 3, 2),
+    ]
+
+
+def test_experiment_without_enough_users_has_no_interval(spark):
+    silver = _silver(spark, [_event("2025-03-01T10:00:00Z", user, "purchase", "p_1") for user in ("u_1", "u_2", "u_4")])
+    users = experiments.user_metrics(silver)
+    for row in experiments.experiment_results(users, experiments.odd_ids(users.user_id), ["revenue"]).collect():
+        assert (row.control_users, row.treatment_users, row.difference) == (2, 1, 0)
+        assert row.ci_low is None and row.ci_high is None and row.significant is None
