@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopstream.llm.pieces import TextEncoder
+from shopstream.llm.tables import kept_by_worker, release_memory
 
 #: Adjacent token pairs whose compatibility a worker remembers.
 PAIRS = 300_000
@@ -111,13 +112,13 @@ class LinearBpe:
                 token = self.shorter(token)
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _encoder(content: str) -> TextEncoder:
     bpe = LinearBpe(read_ranks(content))
     return TextEncoder(lambda piece: bpe.encode(piece.encode()))
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _tokens(content: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(content).items()}
 
@@ -127,6 +128,18 @@ def _content(rank_file: str) -> str:
         return file.read()
 
 
+def _ids(texts: pa.Array, content: str) -> pa.Array:
+    encoder = _encoder(content)
+    coded = [encoder.encode(text.as_py() or "") for text in texts]
+    offsets = np.cumsum([0, *map(len, coded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+
+
+def _joined(arrays: pa.Array, content: str) -> pa.Array:
+    token = _tokens(content).__getitem__
+    return pa.array([None if not ids.is_valid else b"".join(map(token, ids.values.to_numpy().tolist())) for ids in arrays], pa.binary())
+
+
 def encode(text: Column, rank_file: str) -> Column:
     """The ids of each whole text as array<int>; a null text counts as empty.
 
@@ -137,13 +150,10 @@ def encode(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(content)
-        coded = [encoder.encode(text.as_py() or "") for text in texts]
-        offsets = np.cumsum([0, *map(len, coded)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+        release_memory(_encoder)
+        return _ids(texts, content)
 
-    # Spark may merge projections and so repeat a function whose result is used more than once, but not one marked like this.
-    return ids.asNondeterministic()(text)
+    return ids(text)
 
 
 def decode(ids: Column, rank_file: str) -> Column:
@@ -152,7 +162,23 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def joined(arrays: pa.Array) -> pa.Array:
-        token = _tokens(content).__getitem__
-        return pa.array([None if not ids.is_valid else b"".join(map(token, ids.values.to_numpy().tolist())) for ids in arrays], pa.binary())
+        release_memory(_tokens)
+        return _joined(arrays, content)
 
     return joined(ids)
+
+
+def encode_and_decode(text: Column, rank_file: str) -> Column:
+    """A struct of ``ids``, as ``encode`` gives them, and ``decoded``, the bytes that these stand for.
+
+    For checks of a vocabulary: each text goes to Python once, where ``decode`` over ``encode`` takes two ways.
+    """
+    content = _content(rank_file)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def coded(texts: pa.Array) -> pa.Array:
+        release_memory(_encoder, _tokens)
+        ids = _ids(texts, content)
+        return pa.StructArray.from_arrays([ids, _joined(ids, content)], ["ids", "decoded"])
+
+    return coded(text)

@@ -37,12 +37,12 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents encoded by the multilingual byte-level vocabulary, and decoded again."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode_and_decode(F.col("text"), ranks).alias("coded"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.bpe import LinearBpe, read_ranks
 from shopstream.llm.pieces import SPLIT_PATTERN, TextEncoder
-from shopstream.llm.tables import release_memory, settled
+from shopstream.llm.tables import kept_by_worker, release_memory, settled
 
 SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 16
@@ -76,7 +75,7 @@ class Packer:
         self.open = []
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def _encoder(content: str) -> TextEncoder:
     ranks = read_ranks(content)
     library, linear = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), LinearBpe(ranks)
@@ -126,7 +125,7 @@ def pack_documents(docs: DataFrame, rank_file: str, text: str = "text", doc_id:
             return pa.record_batch([pa.array(column, pa.int64()) for column in columns], names)
 
         for batch in batches:
-            release_memory()
+            release_memory(_encoder)
             for identity, whole in zip(batch["id"], batch["text"]):
                 ids = encoder.encode(whole.as_py() or "") + END_OF_DOCUMENT
                 packer.place((identity.as_py(), 0, ids, len(ids) // 4))

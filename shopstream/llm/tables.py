@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import ctypes
+from collections.abc import Callable
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,11 +23,29 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def release_memory() -> None:
-    """Gives memory that earlier batches and tasks freed in this Python worker back to the system.
+_kept: dict[Callable, tuple] = {}
 
-    Workers live on between tasks, and what they keep is missing to the next stages of the executor.
+
+def kept_by_worker(build: Callable) -> Callable:
+    """``build``, whose last result a Python worker keeps for its next batches and tasks."""
+
+    @wraps(build)
+    def get(*args):
+        if get not in _kept or _kept[get][0] != args:
+            _kept[get] = args, build(*args)
+        return _kept[get][1]
+
+    return get
+
+
+def release_memory(*keep: Callable) -> None:
+    """Gives memory that earlier batches and tasks used in this Python worker back to the system.
+
+    Workers live on between tasks, and what they hold is missing to the next stages of the
+    executor. Results of ``kept_by_worker`` functions go too, except those of ``keep``, which the caller uses.
     """
+    for get in [get for get in _kept if get not in keep]:
+        del _kept[get]
     pa.default_memory_pool().release_unused()
     system = ctypes.CDLL(None)
     if hasattr(system, "malloc_trim"):

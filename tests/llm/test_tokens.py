@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 from collections import defaultdict
@@ -74,8 +75,9 @@ def test_empty_table(spark):
 
 
 def test_texts_are_encoded_once(spark, tmp_path):
-    documents(spark, ["one two"]).write.parquet(str(tmp_path / "documents.parquet"))
-    plan = bpe_round_trip(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
-    evaluations = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
-    assert sum(line.count("ids(") - line.count("joined(ids(") for line in evaluations) == 1
-    assert not any("joined(ids(" in line for line in evaluations)
+    texts = odd_texts(30)
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = bpe_round_trip(spark, str(tmp_path))
+    evaluations = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "ArrowEvalPython" in line]
+    assert len(evaluations) == 1 and evaluations[0].count("coded(") == 1
+    assert {x.doc_id: x.decoded_sha256 for x in found.collect()} == {n: hashlib.sha256((text or "").encode()).hexdigest() for n, text in enumerate(texts)}
