@@ -10,7 +10,6 @@ where a host has too few pages to tell, unless it is wrapped around the article.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.fingerprints import likeness, sketch
-from shopstream.llm.tables import numbered, settled, unpacked
+from shopstream.llm.tables import numbered, release_memory, stored, unpacked
 
 #: Different articles of a host beside which a subtree must stand to be template.
 TEMPLATE_ARTICLES = 8
@@ -118,7 +117,9 @@ class PageReader(HTMLParser):
                 while self.at is not unclosed.parent:
                     self._leave()
         if tag not in VOID:
-            words = {word for name, value in attrs if name in ("class", "id", "role") for word in re.findall("[a-z]+", (value or "").lower())}
+            # Within an article an id is the anchor of a heading or section, named for what it is about.
+            telling = ("class", "role") if self._open("article") else ("class", "id", "role")
+            words = {word for name, value in attrs if name in telling for word in re.findall("[a-z]+", (value or "").lower())}
             top = tag == "header" and not self._open("article")
             comment = tag == "article" and bool(words & {"comment", "comments", "reply"})
             self.at = _Element(tag, self.at.aside or tag in ASIDE or tag in SILENT or top or comment, self.at)
@@ -165,14 +166,17 @@ def read_page(html: str | None) -> tuple[int, list[tuple[str, bool, list[int]]],
     return xxhash.xxh64_intdigest("\n".join(text for text, inside, _ in blocks if inside)) - (1 << 63), blocks, list(large)
 
 
-def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        pages = [read_page(html) for html in batch["html"]]
-        yield pd.DataFrame({
-            "row": batch["row"], "host": batch["host"], "article": [article for article, _, _ in pages],
-            "blocks": [[{"text": text, "inside": inside, "parts": parts} for text, inside, parts in blocks] for _, blocks, _ in pages],
-            "large": [large for _, _, large in pages],
-        })
+_PAGE = "article long, blocks array<struct<text: string, inside: boolean, parts: array<long>>>, large array<long>"
+
+
+def _read(html: pd.Series) -> pd.DataFrame:
+    release_memory()
+    pages = [read_page(page) for page in html]
+    return pd.DataFrame({
+        "article": [article for article, _, _ in pages],
+        "blocks": [[{"text": text if inside else None, "inside": inside, "parts": parts} for text, inside, parts in blocks] for _, blocks, _ in pages],
+        "large": [large for _, _, large in pages],
+    })
 
 
 def _different(sketches: Column) -> Column:
@@ -191,7 +195,7 @@ def template_parts(read: DataFrame) -> DataFrame:
     parts = F.array_except(F.flatten("blocks.parts"), F.col("large"))
     beside = read.select("host", "article", F.explode(parts).alias("part")).join(within, ["host", "part"], "left_semi").distinct()
     many = beside.groupBy("host", "part").agg(F.count("*").alias("n")).filter(F.col("n") >= TEMPLATE_ARTICLES)
-    beside = settled(beside.join(many, ["host", "part"]))
+    beside = stored(beside.join(many, ["host", "part"]), "repeated-parts")
     text = F.array_join(F.filter("blocks", lambda block: block["inside"])["text"], "\n")
     articles = read.join(beside.select("article").distinct(), "article", "left_semi").select("article", sketch(text).alias("sketch"))
     group = F.pmod("article", F.ceil(F.col("n") / COMPARED)).alias("group")
@@ -206,20 +210,19 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") ->
     Blocks are joined by a line break, white space within one becomes a single space, and
     character references are decoded. Menus, headers, footers, sidebars, notices, adverts,
     forms, comments and the template of the host go. A page without an article, or a null
-    one, has an empty text. Pages without a host in their url share one. Columns of the two
-    names are replaced; no row is dropped.
+    one, has an empty text. Pages without a host in their url share one. The html itself is
+    left out, and columns of the two names are replaced; no row is dropped.
     """
     rows = numbered(pages)
     host = F.lower(F.regexp_extract(F.coalesce(F.col("doc").getField(url), F.lit("")), r"^\w+://([^/?#:]+)", 1))
-    read = settled(
-        rows.select("row", host.alias("host"), F.col("doc").getField(html).alias("html")).mapInPandas(
-            _read, "row long, host string, article long, blocks array<struct<text: string, inside: boolean, parts: array<long>>>, large array<long>"
-        )
-    )
+    other = F.struct(*(F.col("doc").getField(name).alias(name) for name in pages.columns if name != html))
+    read = rows.select("row", host.alias("host"), other.alias("doc"), F.pandas_udf(_read, _PAGE)(F.col("doc").getField(html)).alias("page"))
+    read = stored(read.select("row", "host", "doc", "page.*"), "page-blocks")
     inside = F.filter("blocks", lambda block: block["inside"])
     parts = read.select("row", "host", F.explode(F.array_distinct(F.flatten(inside["parts"]))).alias("part"))
     found = parts.join(template_parts(read), ["host", "part"], "left_semi").groupBy("row").agg(F.collect_set("part").alias("template"))
     kept = F.filter("blocks", lambda block: block["inside"] & ~F.arrays_overlap(block["parts"], F.coalesce("template", F.array().cast("array<long>"))))
-    texts = read.join(found, "row", "left").select("row", F.array_join(F.transform(kept, lambda block: block["text"]), "\n").alias("text"))
-    joined = rows.join(texts, "row")
-    return unpacked(joined, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    text = F.array_join(F.transform(kept, lambda block: block["text"]), "\n")
+    # Stored, so that Spark sees how few pages have template within their article, and need not move all texts to join them.
+    texts = read.join(stored(found, "page-templates"), "row", "left").select("doc", text.alias("found"))
+    return unpacked(texts, text=F.col("found"), n_chars=F.length("found").cast("long"))

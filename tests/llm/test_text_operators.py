@@ -65,6 +65,11 @@ def test_page_text():
     assert text_of("<div>" * 3000 + "deep") == "deep"
 
 
+def test_anchors_in_an_article_are_no_names_of_purpose():
+    parts = "<h2 id='related-work'>Related work</h2><p>a</p><h2 id='cookies'>Cookies</h2><section id='navigation'><p>Sailing by the stars.</p></section>"
+    assert text_of(f"<nav>menu</nav><article>{parts}</article><div id='cookies'>We use them.</div>") == "Related work\na\nCookies\nSailing by the stars."
+
+
 def test_site_template_goes_and_copied_articles_stay(spark):
     r = random.Random(1)
     bar = "<div><p>Read our other stories today</p></div>"
