@@ -18,7 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Entries that one worker's table holds before it starts afresh; at some 200
 #: bytes each, the bound on its memory.
-TABLE_ENTRIES = 400_000
+TABLE_ENTRIES = 250_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
