@@ -15,6 +15,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -84,6 +85,12 @@ class Draft:
         self.version.tables[name] = {"schema": json.loads(rows.schema.json()), "folders": folders}
 
 
+    def write_together(self, *writes: tuple) -> None:
+        """Several calls of ``write`` at once, so that small tables don't wait for each other's last tasks."""
+        with ThreadPoolExecutor(len(writes)) as pool:
+            list(pool.map(lambda write: self.write(*write), writes))
+
+
 @dataclass(frozen=True)
 class VersionedTables:
     root: str
