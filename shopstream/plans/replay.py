@@ -17,6 +17,7 @@ from shopstream.functions.paths import landing_date
 from shopstream.plans.etl import commit_bookmarks, read_bookmarks, run_id_of, stage_bronze
 from shopstream.plans.lake import DaySet, Lake
 from shopstream.sources.landing import new_landing_files
+from shopstream.sources.sinks import fixed
 
 #: Stands for the day of files whose path names none.
 NO_DAY = dt.date(1970, 1, 1)
@@ -32,6 +33,7 @@ def replay_day(spark: SparkSession, lake: Lake, files: DataFrame, lines: DataFra
     """Writes the events of one landing day to the lake's bronze, in place of an earlier attempt's.
 
     Where ``lines`` is a table partitioned by ``landing_date``, only the day's own files are read.
+    A day may lie in one large file, which one task reads, so its lines are dealt out before they are parsed.
     """
 
     def of_day(rows: DataFrame, path: str) -> DataFrame:
@@ -39,8 +41,9 @@ def replay_day(spark: SparkSession, lake: Lake, files: DataFrame, lines: DataFra
         return rows.filter(own == F.lit(day) if day != NO_DAY else own.isNull() | (own == F.lit(day)))
 
     run_id = run_id_of(dt.datetime.combine(day, dt.time()))
-    landed = of_day(files, "file_path")
-    stage_bronze(spark, lake, of_day(lines, "source_file"), landed, run_id)
+    landed = fixed(of_day(files, "file_path"))  # else the path's date would be looked up again for every line
+    dealt = of_day(lines, "source_file").repartition(spark.sparkContext.defaultParallelism, "value")
+    stage_bronze(spark, lake, dealt, landed, run_id)
     if commit:
         commit_bookmarks(spark, lake, read_bookmarks(spark, lake), landed, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from shopstream.functions.json_lines import parse_event_line
+from shopstream.sources.landing import with_parsed
 from shopstream.functions.timestamps import parse_event_time, utc_date, utc_hour
 
 CASES = {
@@ -65,3 +66,11 @@ def test_json_types(spark):
     assert (got[1].user_id, got[1].price, got[1].quantity, got[1].wrong_type) == (None, None, None, True)
     assert got[2].is_object and got[2].user_id is None and not got[2].wrong_type
     assert [g.is_object for g in got[3:]] == [False, False, False]
+
+
+def test_lines_of_a_table_are_parsed_once(spark):
+    lines = spark.createDataFrame([('{"user_id": "u", "quantity": 2}',), ("{} {}",), ("[]",), (None,)], "value string")
+    parsed = with_parsed(lines).select("value", "ev.*")
+    assert [(row.user_id, row.quantity, row.is_object) for row in parsed.collect()] == [("u", 2, True), *[(None, None, False)] * 3]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") <= 2  # once as a value, once to see that nothing follows it

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -27,3 +28,21 @@ def test_stopped_replay_goes_on(spark, tmp_path):
     replay.replay(spark, lake, files, lines)
     found = lake.read_bronze(spark).groupBy("source_file", "user_id").count().collect()
     assert sorted(map(tuple, found)) == sorted((path, "u", 3) for path in paths)
+
+
+def test_a_day_in_one_file_is_parsed_by_many_tasks(spark, tmp_path):
+    path = "events/year=2025/month=03/day=01/hour=00/minute=05/a"
+    files = spark.createDataFrame([(path, dt.datetime(2025, 4, 1))], "file_path string, modified_at timestamp")
+    # Lines made up for the test.
+    lines = spark.range(40, numPartitions=1).select(F.lit(path).alias("source_file"), F.lit(1).alias("line_no"), F.format_string('{"user_id": "u%d"}', "id").alias("value"))
+    parts = []
+    stage = replay.stage_bronze
+
+    def watched(session, lake, dealt, *rest):
+        parts.append(dealt.rdd.getNumPartitions())
+        return stage(session, lake, dealt, *rest)
+
+    with mock.patch.object(replay, "stage_bronze", watched):
+        replay.replay(spark, Lake(str(tmp_path)), files, lines)
+    assert parts == [spark.sparkContext.defaultParallelism] and parts[0] > 1
+    assert Lake(str(tmp_path)).read_bronze(spark).select("user_id").distinct().count() == 40
