@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.functions.timestamps import parse_event_time, utc_hour_start
 from shopstream.operators.silver import build_silver
+from shopstream.plans import incremental
 from shopstream.plans.lake import Lake
 from shopstream.schema import MONEY_TYPE
 from shopstream.sources.landing import parsed_events
@@ -80,3 +82,27 @@ def test_stream_ingest_restarts_without_duplicates(spark, tiny_dir):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
     assert spark.read.parquet(lake.bronze).count() == parsed_events(lines).count()
+
+
+def test_ended_stream_rebuilds_silver_once_and_makes_up_for_a_lost_rebuild(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="once-", dir="/tmp")
+    landing, lake = os.path.join(work, "landing"), Lake(os.path.join(work, "lake"))
+    rebuilds, rebuild = [], incremental.refresh_silver_days
+
+    def counted(*args):
+        rebuilds.append(args)
+        if len(rebuilds) == 1:
+            raise InterruptedError("stopped before silver was rebuilt")
+        rebuild(*args)
+
+    monkeypatch.setattr(incremental, "refresh_silver_days", counted)
+    os.makedirs(landing)
+    for user in ("u1", "u2", "u3"):  # events made up for the test
+        with open(os.path.join(landing, f"{user}.json"), "w") as file:
+            file.write(f'{{"timestamp": "2025-03-01T10:00:00Z", "user_id": "{user}", "session_id": "s"}}\n')
+    with pytest.raises(InterruptedError):
+        start_ingest(spark, landing, lake, max_files_per_trigger=1).awaitTermination()
+    for _ in range(2):  # the second start finds silver complete
+        start_ingest(spark, landing, lake, max_files_per_trigger=1).awaitTermination()
+        assert sorted(row.user_id for row in lake.read_silver(spark).collect()) == ["u1", "u2", "u3"]
+        assert len(rebuilds) == 2
