@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+
+import pytest
 
 from shopstream import jobs
 from shopstream.operators import reports
@@ -58,6 +61,22 @@ def test_refresh_gold_days_matches_full(spark, tiny_dir):
         assert r.mismatched == 0 and r.rows_full == r.rows_incremental, r
 
 
+@pytest.mark.parametrize("job", [jobs.refresh_gold_days, jobs.incremental_equals_full])
+def test_refreshed_and_full_lakes_are_made_side_by_side(spark, tiny_dir, monkeypatch, job):
+    both_started = threading.Barrier(2, timeout=20)
+
+    def made(kind):
+        def make(*_):
+            both_started.wait()
+            return kind
+        return make
+
+    monkeypatch.setattr(jobs, "_incremental_lake", made("refreshed"))
+    monkeypatch.setattr(jobs, "_full_lake", made("full"))
+    monkeypatch.setattr(jobs, "_compared_tables", lambda _, full, inc, names: (full, inc))
+    assert job(spark, tiny_dir) == ("full", "refreshed")
+
+
 def test_sql_report_is_the_product_funnel(spark, tiny_dir):
     report = jobs.sql_report(spark, tiny_dir)
     funnel = jobs.product_funnel(spark, tiny_dir)
